@@ -61,45 +61,79 @@ def masked_rows(rows: DataFrame, presence: DataFrame, spec: TableSpec) -> DataFr
     )
 
 
-def _key_expr(spec: TableSpec, name: str) -> Column:
-    return whole_int(name) if spec.column(name).integer else F.col(name)
-
-
-def table_checks(rows: DataFrame, presence: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per module: failing-cast counts and smallest failing text per integer column, and the
-    smallest duplicated key (parts converted; keys with a NULL part never collide)."""
+# Every table's rows are brought to one shape so that all tables of a module type are checked
+# by the same two aggregations: up to MAX_KEY key slots, each a struct (i int, t string) holding
+# a converted integer part or a text part, and up to MAX_INTS integer columns with a failure flag
+# and the raw text. Struct ordering compares slots in key order, so the smallest duplicated key
+# is the struct minimum.
+MAX_KEY = 4
+MAX_INTS = 4
+_SLOT = "struct<i:int,t:string>"
+
+
+def _slot(spec: TableSpec, pos: int) -> Column:
+    key = spec.key
+    if key is None:
+        return F.lit(None).cast(_SLOT)
+    if pos >= len(key):
+        return F.struct(F.lit(0).alias("i"), F.lit("").alias("t"))
+    name = key[pos]
+    if spec.column(name).integer:
+        return F.struct(whole_int(name).alias("i"), F.lit(None).cast("string").alias("t"))
+    return F.struct(F.lit(None).cast("int").alias("i"), F.col(name).cast("string").alias("t"))
+
+
+def normalized_rows(rows: DataFrame, presence: DataFrame, spec: TableSpec) -> DataFrame:
+    """(module, table_name, k1..k4, bad1..bad4, raw1..raw4) for one table's staged rows."""
+    if spec.key is not None and len(spec.key) > MAX_KEY or len(spec.integer_columns) > MAX_INTS:
+        raise ValueError(f"{spec.table}: at most {MAX_KEY} key parts and {MAX_INTS} integer columns")
     m = masked_rows(rows, presence, spec)
     ints = spec.integer_columns
-    key = list(spec.key or ())
-    bad = {c: F.col(c).isNotNull() & whole_int(c).isNull() for c in ints}
-    m = m.select(
-        "module",
-        *[_key_expr(spec, k).alias(f"k_{i}") for i, k in enumerate(key)],
-        *[bad[c].alias(f"bad_{c}") for c in ints],
-        *[F.col(c).alias(f"raw_{c}") for c in ints],
+    bads, raws = [], []
+    for j in range(MAX_INTS):
+        if j < len(ints):
+            c = ints[j]
+            bads.append((F.col(c).isNotNull() & whole_int(c).isNull()).alias(f"bad{j}"))
+            raws.append(F.col(c).alias(f"raw{j}"))
+        else:
+            bads.append(F.lit(False).alias(f"bad{j}"))
+            raws.append(F.lit(None).cast("string").alias(f"raw{j}"))
+    return m.select(
+        "module", F.lit(spec.table).alias("table_name"),
+        *[_slot(spec, i).alias(f"k{i}") for i in range(MAX_KEY)], *bads, *raws,
     )
-    cast_aggs = []
-    for c in ints:
-        cast_aggs += [
-            F.count_if(F.col(f"bad_{c}")).alias(f"nbad_{c}"),
-            F.min(F.when(F.col(f"bad_{c}"), F.col(f"raw_{c}"))).alias(f"ex_{c}"),
-        ]
-    if not key:
-        return m.groupBy("module").agg(*cast_aggs, F.lit(None).cast("struct<copies:bigint>").alias("dup"))
-    kcols = [f"k_{i}" for i in range(len(key))]
-    per_key = m.groupBy("module", *kcols).agg(F.count(F.lit(1)).alias("n"), *cast_aggs)
-    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kcols])
+
+
+def table_checks(normalized: DataFrame) -> DataFrame:
+    """Per (module, table): failing-cast count and smallest failing text per integer slot, and
+    the smallest duplicated key with its row count (keys with a NULL part never collide)."""
+    kcols = [f"k{i}" for i in range(MAX_KEY)]
+    per_key = normalized.groupBy("module", "table_name", *kcols).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(f"bad{j}").alias(f"nbad{j}") for j in range(MAX_INTS)],
+        *[F.min(F.when(F.col(f"bad{j}"), F.col(f"raw{j}"))).alias(f"ex{j}") for j in range(MAX_INTS)],
+    )
+    complete = reduce(lambda a, b: a & b, [
+        F.col(k).isNotNull() & (F.col(f"{k}.i").isNotNull() | F.col(f"{k}.t").isNotNull()) for k in kcols
+    ])
     dup = F.when((F.col("n") > 1) & complete, F.struct(*[F.col(k) for k in kcols], F.col("n").alias("copies")))
-    return per_key.groupBy("module").agg(
-        *[F.sum(f"nbad_{c}").alias(f"nbad_{c}") for c in ints],
-        *[F.min(f"ex_{c}").alias(f"ex_{c}") for c in ints],
+    return per_key.groupBy("module", "table_name").agg(
+        *[F.sum(f"nbad{j}").alias(f"nbad{j}") for j in range(MAX_INTS)],
+        *[F.min(f"ex{j}").alias(f"ex{j}") for j in range(MAX_INTS)],
         F.min(dup).alias("dup"),
     )
 
 
-def spec_findings(modules: DataFrame, presence: DataFrame, checks: DataFrame, spec: TableSpec,
-                  order: int) -> DataFrame:
-    """All findings of one table: missing table or columns, failing casts, one duplicate."""
+def _lookup(pairs: dict[str, object], key: Column) -> Column:
+    """A literal map lookup, e.g. table name to rule order."""
+    if not pairs:
+        return F.lit(None)
+    flat = [x for k, v in pairs.items() for x in (F.lit(k), F.lit(v))]
+    return F.element_at(F.create_map(*flat), key)
+
+
+def missing_findings(modules: DataFrame, presence: DataFrame, spec: TableSpec, order: int) -> DataFrame:
+    """A missing required table, and every missing required column of a declared table."""
     t = spec.table
     parts = []
     if spec.required:
@@ -115,28 +149,40 @@ def spec_findings(modules: DataFrame, presence: DataFrame, checks: DataFrame, sp
         missing, t, order, MISSING, F.col("pos") + 1, F.col("col"),
         F.format_string("column %s.%s is missing", F.lit(t), F.col("col")),
     ))
-    ints = spec.integer_columns
-    if ints:
-        casts = checks.select("module", F.explode(F.array(*[
-            F.struct(F.lit(i).alias("sub"), F.lit(c).alias("col"), F.col(f"nbad_{c}").alias("bad"),
-                     F.col(f"ex_{c}").alias("ex"))
-            for i, c in enumerate(ints)
-        ])).alias("c")).where(F.col("c.bad") > 0)
-        parts.append(_finding(
-            casts, t, order, CAST, F.col("c.sub"), F.col("c.col"),
-            F.format_string("invalid integer in %s.%s: '%s'", F.lit(t), F.col("c.col"), F.col("c.ex")),
-            bad_values=F.col("c.bad"), example=F.col("c.ex"),
-        ))
-    if spec.key:
-        dups = checks.where(F.col("dup").isNotNull())
-        witness = F.concat_ws(" ", *[F.col(f"dup.k_{i}").cast("string") for i in range(len(spec.key))])
-        parts.append(_finding(
-            dups, t, order, DUPLICATE, F.lit(0), F.lit(None),
-            F.concat(F.lit(f"Not unique {t}: "), witness), witness=witness, copies=F.col("dup.copies"),
-        ))
     return reduce(DataFrame.unionByName, parts)
 
 
+def check_findings(checks: DataFrame, specs: tuple[TableSpec, ...]) -> DataFrame:
+    """Cast and duplicate findings of all tables from the shared aggregation."""
+    orders = {s.table: i for i, s in enumerate(specs)}
+    int_names = {f"{s.table}#{j}": c for s in specs for j, c in enumerate(s.integer_columns)}
+    key_len = {s.table: len(s.key) for s in specs if s.key}
+    t = F.col("table_name")
+    order = _lookup(orders, t)
+    casts = checks.select("module", "table_name", F.explode(F.array(*[
+        F.struct(F.lit(j).alias("sub"), F.col(f"nbad{j}").alias("bad"), F.col(f"ex{j}").alias("ex"))
+        for j in range(MAX_INTS)
+    ])).alias("c")).where(F.col("c.bad") > 0)
+    col_name = _lookup(int_names, F.concat(t, F.lit("#"), F.col("c.sub").cast("string")))
+    cast_rows = casts.select(
+        "module", "table_name", order.alias("table_order"), F.lit(CAST).alias("rank"), F.col("c.sub").alias("sub"),
+        col_name.alias("column_name"),
+        F.format_string("invalid integer in %s.%s: '%s'", t, col_name, F.col("c.ex")).alias("message"),
+        F.col("c.bad").alias("bad_values"), F.col("c.ex").alias("example"),
+        F.lit(None).cast("string").alias("witness"), F.lit(None).cast("bigint").alias("copies"),
+    )
+    parts = F.array(*[F.coalesce(F.col(f"dup.k{i}.i").cast("string"), F.col(f"dup.k{i}.t")) for i in range(MAX_KEY)])
+    witness = F.array_join(F.slice(parts, 1, _lookup(key_len, t)), " ")
+    dup_rows = checks.where(F.col("dup").isNotNull()).select(
+        "module", "table_name", order.alias("table_order"), F.lit(DUPLICATE).alias("rank"), F.lit(0).alias("sub"),
+        F.lit(None).cast("string").alias("column_name"),
+        F.concat(F.lit("Not unique "), t, F.lit(": "), witness).alias("message"),
+        F.lit(None).cast("bigint").alias("bad_values"), F.lit(None).cast("string").alias("example"),
+        witness.alias("witness"), F.col("dup.copies").alias("copies"),
+    )
+    return cast_rows.unionByName(dup_rows).select(*FINDING_COLUMNS)
+
+
 class Validation:
     """Validation of every module of one type, with each intermediate result exposed.
 
@@ -160,17 +206,21 @@ class Validation:
     def presence(self, spec: TableSpec) -> DataFrame:
         return spec_presence(self.catalog, spec, self.modules)
 
-    def checks(self, spec: TableSpec) -> DataFrame:
-        return table_checks(self.staged.rows(spec), self.presence(spec), spec)
+    def normalized(self, specs: tuple[TableSpec, ...] | None = None) -> DataFrame:
+        chosen = specs or self.specs
+        return reduce(DataFrame.unionByName, [
+            normalized_rows(self.staged.rows(s), self.presence(s), s) for s in chosen
+        ])
+
+    def checks(self, specs: tuple[TableSpec, ...] | None = None) -> DataFrame:
+        """One aggregation pair over the key rows of all (or the given) tables."""
+        return table_checks(self.normalized(specs))
 
     def findings(self, specs: tuple[TableSpec, ...] | None = None) -> DataFrame:
-        parts = []
-        for order, spec in enumerate(self.specs):
-            if specs is not None and spec not in specs:
-                continue
-            presence = self.presence(spec)
-            parts.append(spec_findings(self.modules, presence, self.checks(spec), spec, order))
-        return reduce(DataFrame.unionByName, parts)
+        chosen = specs or self.specs
+        missing = [missing_findings(self.modules, self.presence(s), s, self.specs.index(s)) for s in chosen]
+        found = check_findings(self.checks(chosen), self.specs)
+        return reduce(DataFrame.unionByName, missing + [found])
 
     def first_messages(self, findings: DataFrame | None = None) -> DataFrame:
         """The first message per (module, table): missing items, then casts, then duplicates."""
@@ -180,16 +230,21 @@ class Validation:
         )
 
     def report(self) -> DataFrame:
-        """One row per checked module: valid, and the report of failed tables in rule order."""
-        per_table = self.first_messages()
-        sections = per_table.groupBy("module").agg(
-            F.sort_array(F.collect_list(F.struct("table_order", "table_name", "message"))).alias("s")
+        """One row per checked module: valid, and the report of failed tables in rule order.
+
+        Findings of a module are few (bounded by its tables and their columns), so they are
+        gathered per module in one grouping, sorted, and the first of each table is kept.
+        """
+        f = self.findings().select("module", F.struct("table_order", "rank", "sub", "table_name", "message").alias("x"))
+        per = f.groupBy("module").agg(F.sort_array(F.collect_list("x")).alias("s"))
+        firsts = F.filter(
+            "s", lambda x, i: (i == 0) | (F.col("s")[i - 1]["table_order"] != x["table_order"])
         )
         text = F.array_join(
-            F.transform("s", lambda x: F.concat(F.lit("\n----- "), x["table_name"], F.lit(" ------\n"), x["message"])),
+            F.transform(firsts, lambda x: F.concat(F.lit("\n----- "), x["table_name"], F.lit(" ------\n"), x["message"])),
             "",
         )
-        reports = sections.select("module", text.alias("validation_error"))
+        reports = per.select("module", text.alias("validation_error"))
         return self.modules.join(reports, "module", "left").select(
             "module", F.col("validation_error").isNull().alias("valid"), "validation_error"
         )

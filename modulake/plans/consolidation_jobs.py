@@ -17,14 +17,18 @@ from modulake.specs import SPECS_BY_TYPE, spec_by_output, spec_for
 class Consolidation:
     """The consolidated tables of one module type, built from the valid modules."""
 
-    def __init__(self, staged: StagedTables, mtype: str, validation: Validation | None = None):
+    def __init__(self, staged: StagedTables, mtype: str, validation: Validation | None = None,
+                 valid_modules: DataFrame | None = None):
         self.staged = staged
         self.mtype = mtype
         self.validation = validation or Validation(staged, mtype)
         self.catalog = self.validation.catalog
+        # The verdicts are computed once and shared by every table of the type; the list has
+        # one row per module.
+        self._valid = (valid_modules if valid_modules is not None else self.validation.valid_modules()).cache()
 
     def valid_modules(self) -> DataFrame:
-        return self.validation.valid_modules()
+        return self._valid
 
     def table(self, output: str) -> DataFrame:
         spec = spec_by_output(output)
