@@ -219,8 +219,18 @@ class Validation:
     def findings(self, specs: tuple[TableSpec, ...] | None = None) -> DataFrame:
         chosen = specs or self.specs
         missing = [missing_findings(self.modules, self.presence(s), s, self.specs.index(s)) for s in chosen]
+        unreadable = []
+        for s in chosen:
+            errors = self.staged.read_errors(s)
+            if errors is not None:
+                errors = errors.join(self.modules, "module", "left_semi").groupBy("module").agg(
+                    F.min("error").alias("error"))
+                unreadable.append(_finding(
+                    errors, s.table, self.specs.index(s), MISSING, F.lit(-1), F.lit(None),
+                    F.concat(F.lit(f"table {s.table} could not be read: "), F.col("error")),
+                ))
         found = check_findings(self.checks(chosen), self.specs)
-        return reduce(DataFrame.unionByName, missing + [found])
+        return reduce(DataFrame.unionByName, missing + unreadable + [found])
 
     def first_messages(self, findings: DataFrame | None = None) -> DataFrame:
         """The first message per (module, table): missing items, then casts, then duplicates."""

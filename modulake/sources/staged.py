@@ -68,3 +68,7 @@ class StagedTables:
         if spec.source == "book_rows":
             df = df.where(F.col("table_name") == spec.table)
         return df.select("module", *[F.col(n).cast("string").alias(n) for n in names])
+
+    def read_errors(self, spec: TableSpec) -> DataFrame | None:
+        """Modules whose table could not be read; staged tables were read already, so none."""
+        return None

@@ -9,6 +9,7 @@ the cluster's shared storage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,18 @@ class PublishError(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job outputs (``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for checkpoints and job outputs (``spark.checkpoint.dir``).
+
+    In local mode, where every task runs on this machine, an unset folder is replaced by a
+    fresh temporary one; on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="modulake-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
@@ -40,7 +49,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/checkpoints")
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
