@@ -18,16 +18,37 @@ _WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
 _INTEGER_PART = r"^([+-]?[0-9]+)"
 
 
+def _sql_literal(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whole_int_sql(expr: str) -> str:
+    """SQL text of the whole-number rule applied to the SQL expression ``expr``."""
+    t = f"regexp_replace({expr}, {_sql_literal(_EDGE_BLANKS)}, '')"
+    return (
+        f"CASE WHEN {t} RLIKE {_sql_literal(_WHOLE_NUMBER)} "
+        f"THEN try_cast(regexp_extract({t}, {_sql_literal(_INTEGER_PART)}, 1) AS INT) END"
+    )
+
+
+def quote_name(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def whole_int(c: Column | str) -> Column:
     """Convert staged text to int by the whole-number rule; NULL when it does not convert.
 
-    Values outside the 32-bit range do not convert either (``try_cast`` gives NULL).
+    Values outside the 32-bit range do not convert either (``try_cast`` gives NULL). A column
+    name is compiled from one SQL expression; a Column is composed from functions.
     """
-    trimmed = F.regexp_replace(_col(c), _EDGE_BLANKS, "")
+    if isinstance(c, str):
+        return F.expr(whole_int_sql(quote_name(c)))
+    trimmed = F.regexp_replace(c, _EDGE_BLANKS, "")
     return F.when(
         trimmed.rlike(_WHOLE_NUMBER),
         F.regexp_extract(trimmed, _INTEGER_PART, 1).try_cast("int"),

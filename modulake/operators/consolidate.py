@@ -12,8 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modulake.functions import abr_of, whole_int
+from modulake.functions import abr_of
+from modulake.functions.text import whole_int_sql
 from modulake.operators.catalog import spec_presence
+from modulake.operators.validate import declared_sql
 from modulake.specs import TableSpec
 
 
@@ -28,8 +30,9 @@ def conform_types(rows: DataFrame, presence: DataFrame, spec: TableSpec,
     tag_cols = {"abr": abr_of("module").alias("abr"), "module": F.col("module")}
     out = []
     for c in spec.columns:
-        raw = F.when(F.array_contains("columns", c.name), F.col(c.name))
-        out.append((whole_int(raw) if c.integer else raw.cast("string")).alias(c.name))
+        raw = declared_sql(c.name)
+        sql = whole_int_sql(f"({raw})") if c.integer else f"CAST(({raw}) AS STRING)"
+        out.append(F.expr(sql).alias(c.name))
     return joined.select(*[tag_cols[t] for t in tags], *out)
 
 

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modulake.functions import whole_int
+from modulake.functions.text import quote_name, whole_int_sql
 from modulake.operators.catalog import modules_of_type, spec_presence, table_catalog
 from modulake.sources.staged import StagedTables, module_type_filter
 from modulake.specs import SPECS_BY_TYPE, TableSpec
@@ -52,13 +52,15 @@ def _finding(df: DataFrame, table: str, order: int, rank: int, sub: Column, colu
     )
 
 
+def declared_sql(name: str) -> str:
+    """SQL for a staged column that is NULL unless the module declares it (``columns``)."""
+    return f"CASE WHEN array_contains(columns, '{name}') THEN {quote_name(name)} END"
+
+
 def masked_rows(rows: DataFrame, presence: DataFrame, spec: TableSpec) -> DataFrame:
     """Staged rows of modules that declare the table; undeclared columns become NULL."""
     joined = rows.join(presence, "module")
-    return joined.select(
-        "module",
-        *[F.when(F.array_contains("columns", n), F.col(n)).alias(n) for n in spec.column_names],
-    )
+    return joined.select("module", *[F.expr(declared_sql(n)).alias(n) for n in spec.column_names])
 
 
 # Every table's rows are brought to one shape so that all tables of a module type are checked
@@ -76,11 +78,11 @@ def _slot(spec: TableSpec, pos: int) -> Column:
     if key is None:
         return F.lit(None).cast(_SLOT)
     if pos >= len(key):
-        return F.struct(F.lit(0).alias("i"), F.lit("").alias("t"))
+        return F.expr("named_struct('i', 0, 't', '')")
     name = key[pos]
     if spec.column(name).integer:
-        return F.struct(whole_int(name).alias("i"), F.lit(None).cast("string").alias("t"))
-    return F.struct(F.lit(None).cast("int").alias("i"), F.col(name).cast("string").alias("t"))
+        return F.expr(f"named_struct('i', {whole_int_sql(quote_name(name))}, 't', CAST(NULL AS STRING))")
+    return F.expr(f"named_struct('i', CAST(NULL AS INT), 't', CAST({quote_name(name)} AS STRING))")
 
 
 def normalized_rows(rows: DataFrame, presence: DataFrame, spec: TableSpec) -> DataFrame:
@@ -92,9 +94,9 @@ def normalized_rows(rows: DataFrame, presence: DataFrame, spec: TableSpec) -> Da
     bads, raws = [], []
     for j in range(MAX_INTS):
         if j < len(ints):
-            c = ints[j]
-            bads.append((F.col(c).isNotNull() & whole_int(c).isNull()).alias(f"bad{j}"))
-            raws.append(F.col(c).alias(f"raw{j}"))
+            c = quote_name(ints[j])
+            bads.append(F.expr(f"{c} IS NOT NULL AND ({whole_int_sql(c)}) IS NULL").alias(f"bad{j}"))
+            raws.append(F.expr(c).alias(f"raw{j}"))
         else:
             bads.append(F.lit(False).alias(f"bad{j}"))
             raws.append(F.lit(None).cast("string").alias(f"raw{j}"))

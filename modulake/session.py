@@ -10,6 +10,10 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Jobs build plans from many column expressions; recording a Python call site for each
+    # one costs several JVM round trips per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -37,9 +37,13 @@ class StagedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """The input table ``name``; each table is resolved (listed, footer read) once."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
 
     @cached_property
     def schema_columns(self) -> DataFrame:
