@@ -1,15 +1,35 @@
 """Reference SQL for jobs whose result plain SQL can state.
 
-Each ``<job>.sql`` file beside the job code is a DuckDB query over the input tables registered
-as views under their own names; the tests compare each job with its query.
+Each ``<job>.sql`` file beside the job code is one DuckDB query over the input tables
+registered as views under their own names; the tests compare each job with its query.
+Two conveniences keep the files readable: ``{part}`` includes the common table expressions of
+``sql_parts/<part>.sql``, and ``WHOLE_INT(x)`` expands to the whole-number rule for ``x``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
+PARTS = HERE / "sql_parts"
+
+# The integer rule: trim blanks; optional sign and digits, optionally '.' and zeros; 32 bits.
+_WHOLE_INT = (
+    "(CASE WHEN regexp_matches(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+(\\.0*)?$') "
+    "THEN TRY_CAST(regexp_extract(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), '^([+-]?[0-9]+)', 1) AS INTEGER) END)"
+)
+
+
+def _expand(text: str) -> str:
+    for _ in range(5):
+        names = set(re.findall(r"\{([a-z_]+)\}", text))
+        if not names:
+            break
+        for n in names:
+            text = text.replace("{" + n + "}", (PARTS / f"{n}.sql").read_text(encoding="utf-8").strip())
+    return re.sub(r"WHOLE_INT\(([A-Za-z_][A-Za-z0-9_.]*)\)", lambda m: _WHOLE_INT.format(x=m.group(1)), text)
 
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(HERE.glob("*.sql"))}
+    return {p.stem: _expand(p.read_text(encoding="utf-8")) for p in sorted(HERE.glob("*.sql"))}
