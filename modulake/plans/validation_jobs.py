@@ -78,7 +78,13 @@ def check_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return V.check_duplicate_keys(_bible(spark, root))
 
 
+# Optional columns whose source is reported: the optional text and order columns of bible
+# books, books_all and stories, and the optional fields of dictionary entries.
+RESOLVED_TABLES = (("bible", "books"), ("bible", "books_all"), ("bible", "stories"), ("dictionary", "dictionary"))
+
+
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Source of every optional column of bible and dictionary module tables."""
+    """Source of each optional column (itself, its fallback or NULL) per module table."""
     catalog = table_catalog(StagedTables(spark, root).schema_columns)
-    return _resolve_columns(catalog, BIBLE_SPECS + DICTIONARY_SPECS)
+    specs = tuple(s for s in BIBLE_SPECS + DICTIONARY_SPECS if (s.mtype, s.table) in RESOLVED_TABLES)
+    return _resolve_columns(catalog, specs)
