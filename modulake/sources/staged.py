@@ -16,6 +16,34 @@ from modulake.functions import is_bible_module, is_dictionary_module
 from modulake.specs import TableSpec
 
 
+# Schemas of the input tables, as the import stages them (every module value as text).
+STAGED_SCHEMAS = {
+    "registry_fetches": "fetch_id bigint, expected_version int, fetched_at timestamp, payload string",
+    "download_attempts": (
+        "attempt_id bigint, version int, abr string, url string, attempt_no int, started_at timestamp, "
+        "finished_at timestamp, http_status int, bytes_received bigint, error string"
+    ),
+    "archive_members": "version int, abr string, member string, size_bytes bigint, modified_at timestamp, magic binary",
+    "schema_columns": (
+        "module string, table_name string, cid int, column_name string, declared_type string, notnull boolean, pk int"
+    ),
+    "verse_rows": "module string, book_number string, chapter string, verse string, text string",
+    "book_rows": (
+        "module string, table_name string, book_number string, book_color string, short_name string, "
+        "long_name string, title string, is_present string, sorting_order string"
+    ),
+    "info_rows": "module string, name string, value string",
+    "story_rows": "module string, book_number string, chapter string, verse string, order_if_several string, title string",
+    "dictionary_rows": (
+        "module string, topic string, definition string, short_definition string, lexeme string, "
+        "transliteration string, pronunciation string"
+    ),
+    "cell_rows": "module string, table_name string, row_no bigint, column_name string, value string",
+    "exclusion_list": "module string, reason string",
+    "type_overrides": "module string, table_name string, column_name string, forced_type string",
+}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
