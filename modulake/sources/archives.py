@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modulake.session import ship_package
 from modulake.sources.sqlite import local_path
 
 FETCH_SCHEMA = (
@@ -132,6 +133,7 @@ def archive_fetch(pending: DataFrame, dest: str, timeout: float = 30.0, partitio
             ]
             yield pd.DataFrame(out, columns=["version", "abr", "downloaded", "errors", "attempts", "members"])
 
+    ship_package(pending.sparkSession)
     return work.mapInPandas(run, FETCH_SCHEMA)
 
 

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modulake.session import ship_package
+
 SUFFIX = ".SQLite3"
 BATCH_ROWS = 4096
 
@@ -106,6 +108,7 @@ def discover_schemas(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(
                     [{k: r.get(k) for k in _DISCOVERY_FIELDS} for r in rows], schema=arrow_schema)
 
+    ship_package(files.sparkSession)
     return files.select("path", "module").mapInArrow(run, schema)
 
 
@@ -155,6 +158,7 @@ def scan_tables(files: DataFrame, table: str, columns: list[str], batch_rows: in
             for path, module in zip(b.column("path").to_pylist(), b.column("module").to_pylist()):
                 yield from read_file(path, module)
 
+    ship_package(files.sparkSession)
     return files.select("path", "module").mapInArrow(run, scan_schema(columns))
 
 
