@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modulake.functions.text import quote_name, whole_int_sql
-from modulake.operators.catalog import modules_of_type, spec_presence, table_catalog
+from modulake.operators.catalog import modules_of_type, table_catalog
 from modulake.sources.staged import StagedTables, module_type_filter
 from modulake.specs import SPECS_BY_TYPE, TableSpec
 
@@ -204,9 +204,12 @@ class Validation:
         # number of modules, not the number of staged rows.
         self.catalog = table_catalog(sc.where(module_type_filter(mtype))).cache()
         self.modules = (modules if modules is not None else modules_of_type(sc, mtype)).cache()
+        # The catalog rows of the checked modules, joined once; each table's presence list is
+        # then a filter on it instead of another join.
+        self.checked_catalog = self.catalog.join(self.modules, "module", "left_semi").cache()
 
     def presence(self, spec: TableSpec) -> DataFrame:
-        return spec_presence(self.catalog, spec, self.modules)
+        return self.checked_catalog.where(F.col("table_name") == spec.table).select("module", "columns")
 
     def normalized(self, specs: tuple[TableSpec, ...] | None = None) -> DataFrame:
         chosen = specs or self.specs
