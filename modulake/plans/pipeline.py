@@ -39,6 +39,17 @@ def publish_key(spec) -> list[str] | None:
     return tags + list(spec.key)
 
 
+def publish_order(spec) -> list[str]:
+    """Order a consolidated table is range-partitioned and sorted by when published: its key,
+    or for a table without one every column, so that a module holding most of the rows is
+    still cut into many ranges instead of landing in one task."""
+    key = publish_key(spec)
+    if key is not None:
+        return key
+    tags = ["abr", "module"] if spec.tag_module else ["abr"]
+    return tags + list(spec.column_names)
+
+
 class ImportRun:
     """One import of the tables in ``inputs`` into the folder ``work``.
 
@@ -145,7 +156,7 @@ class ImportRun:
             for spec in specs:
                 table = c.table(spec.output)
                 key = publish_key(spec)
-                self.store.publish(spec.output, table, key=key, sort_by=key or ["abr"])
+                self.store.publish(spec.output, table, key=key, sort_by=publish_order(spec))
 
     # -- driver ---------------------------------------------------------------------------
     def run(self, stop_in: str | None = None) -> DataFrame:
@@ -192,7 +203,7 @@ def _publish_type(spark: SparkSession, root: str, mtype: str, work: str | None)
     c = Consolidation(StagedTables(spark, root), mtype)
     for spec in SPECS_BY_TYPE[mtype]:
         key = publish_key(spec)
-        store.publish(spec.output, c.table(spec.output), key=key, sort_by=key or ["abr"])
+        store.publish(spec.output, c.table(spec.output), key=key, sort_by=publish_order(spec))
     return store
 
 

@@ -4,8 +4,11 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from modulake.plans import pipeline as P
 from modulake.sources.store import PublishError, TableStore
+from modulake.specs import spec_by_output
 
 
 def _rows(df):
@@ -54,3 +57,16 @@ def test_publish_sorts_by_key(spark, tmp_path):
     parts = out.rdd.mapPartitions(lambda it: [[(r.a, r.b) for r in it]]).collect()
     for p in parts:
         assert p == sorted(p)
+
+
+def test_unkeyed_table_of_one_module_is_split_over_many_files(spark, tmp_path):
+    spec = spec_by_output("dictionary_words")
+    order = P.publish_order(spec)
+    assert order[:2] == ["abr", "module"] and len(order) > 2
+    rows = [("X", "X.dictionary", f"w{i:04d}", f"s{i % 13}", i % 66, i % 150, None) for i in range(400)]
+    df = spark.createDataFrame(rows, "abr string, module string, variation string, standard_form string, "
+                                     "book_number int, chapter_number int, verse_number int")
+    out = TableStore(spark, str(tmp_path)).publish("words", df, sort_by=order, partition_count=4)
+    per_file = out.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in per_file) == 400
+    assert len(per_file) > 1
