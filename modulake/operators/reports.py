@@ -50,47 +50,76 @@ def abr_collisions(valid_modules: DataFrame) -> DataFrame:
     )
 
 
-def cognate_families(groups: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node links its larger neighbours to the smallest node of its neighbourhood."""
+    both = edges.unionByName(edges.select("module", F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("module", "u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return (
+        both.where(F.col("v") > F.col("u"))
+        .join(least, ["module", "u"])
+        .select("module", F.col("v").alias("u"), F.col("m").alias("v"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node links itself and its smaller neighbours to the smallest of them."""
+    down = edges.select(
+        "module", F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
+    ).where(F.col("u") != F.col("v"))
+    least = down.groupBy("module", "u").agg(F.min("v").alias("m"))
+    linked = down.join(least, ["module", "u"]).select("module", F.col("v").alias("u"), F.col("m").alias("v"))
+    return (
+        linked.unionByName(least.select("module", "u", F.col("m").alias("v")))
+        .where(F.col("u") != F.col("v"))
+        .distinct()
+    )
+
+
+def cognate_families(groups: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of Strong-style numbers linked by a shared group, per module.
 
-    Min-label propagation over the bipartite (group, number) graph: each round a group takes
-    the smallest label of its numbers and each number the smallest label of its groups. The
-    label of a component converges to its smallest number. Rounds run until nothing changes
-    (bounded by the component diameter); each round's labels are checkpointed so the lineage
-    stays short.
+    Each group is first turned into a star: every number of the group is linked to the group's
+    smallest number, which gives one edge per row and never all pairs of a group. The
+    components of that graph are found with alternating large-star and small-star rounds
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which need
+    O(log^2 n) rounds instead of the component diameter. At the end every component is a
+    star around its smallest number, which is the family label. Each round's edges are
+    checkpointed so the lineage stays short and a lost executor does not redo earlier rounds.
+    A node linked to many others (a huge group) is a hot join and grouping key; the minima
+    combine map-side and adaptive execution splits the skewed join partitions.
     """
-    edges = (
+    rows = (
         groups.where(F.col("group_id").isNotNull() & F.col("strong_number").isNotNull())
-        .select("module", "group_id", "strong_number")
+        .select("module", "group_id", F.col("strong_number").alias("n"))
+        .distinct()
+    )
+    rows = cut_lineage(rows)
+    centre = rows.groupBy("module", "group_id").agg(F.min("n").alias("c"))
+    edges = cut_lineage(
+        rows.join(centre, ["module", "group_id"])
+        .where(F.col("n") != F.col("c"))
+        .select("module", F.col("n").alias("u"), F.col("c").alias("v"))
         .distinct()
     )
-    edges = cut_lineage(edges)
-    labels = edges.select("module", "strong_number").distinct().withColumn("family", F.col("strong_number"))
     for _ in range(max_rounds):
-        group_label = (
-            edges.join(labels, ["module", "strong_number"])
-            .groupBy("module", "group_id")
-            .agg(F.min("family").alias("family"))
-        )
-        new_labels = (
-            edges.join(group_label, ["module", "group_id"])
-            .groupBy("module", "strong_number")
-            .agg(F.min("family").alias("family"))
-        )
-        new_labels = cut_lineage(new_labels)
+        new_edges = cut_lineage(_small_star(_large_star(edges)))
         changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), ["module", "strong_number"])
-            .where(F.col("n.family") != F.col("o.family"))
-            .limit(1)
-            .count()
+            new_edges.withColumn("new", F.lit(True))
+            .join(edges.withColumn("old", F.lit(True)), ["module", "u", "v"], "full_outer")
+            .where(F.col("new").isNull() | F.col("old").isNull())
+            .limit(1).count()
         )
-        labels = new_labels
+        edges = new_edges
         if changed == 0:
             break
     else:
         raise RuntimeError("cognate families did not converge")
-    return labels.select("module", "strong_number", "family")
+    # Converged: each edge links a number to its component's smallest number.
+    nodes = rows.select("module", "n").distinct()
+    return nodes.join(edges.select("module", F.col("u").alias("n"), F.col("v").alias("family")), ["module", "n"], "left").select(
+        "module", F.col("n").alias("strong_number"), F.coalesce("family", "n").alias("family")
+    )
 
 
 def exclusion_audit(verdicts: DataFrame, exclusion_list: DataFrame, attached: DataFrame | None = None) -> DataFrame:

@@ -49,6 +49,23 @@ def test_cognate_families_match_union_find(spark):
     assert got == brute_families(edges)
 
 
+def test_cognate_families_of_a_long_chain_need_few_rounds(spark):
+    # Numbers linked in one long path through consecutive groups, with names out of order, so
+    # propagating labels one step per round would need hundreds of rounds.
+    rnd = random.Random(11)
+    names = [f"G{i:04d}" for i in range(500)]
+    rnd.shuffle(names)
+    edges = set()
+    for g in range(499):
+        edges.add(("M.dictionary", g, names[g]))
+        edges.add(("M.dictionary", g, names[g + 1]))
+    edges.add(("M.dictionary", 1000, "H1"))
+    df = spark.createDataFrame(sorted(edges), "module string, group_id int, strong_number string")
+    got = {(r.module, r.strong_number): r.family for r in R.cognate_families(df, max_rounds=40).collect()}
+    assert got == brute_families(edges)
+    assert set(got.values()) == {"G0000", "H1"}
+
+
 def test_approx_distinct_within_five_percent(spark):
     rnd = random.Random(3)
     rows = []
