@@ -190,6 +190,18 @@ def url_resolve(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
+def url_catalog_versions(store: DataFrame) -> DataFrame:
+    """The flat mirror catalog of every stored version: one row per (version, download, mirror)
+    with the download's fil, the resolved URL, the host's priority and weight as text and the
+    mask's file name, ordered by abr (NULL last), then version, mask position and URL."""
+    parsed = url_mask_parse(manifest_url_masks(store))
+    j = parsed.join(manifest_hosts(store), ["version", "alias"])
+    return j.select(
+        "version", "abr", "fil", F.replace(F.col("path"), F.lit("%s"), F.col("fname")).alias("url"),
+        "priority", "weight", "fname", "pos",
+    ).orderBy(F.col("abr").asc_nulls_last(), "version", "pos", "url").drop("pos")
+
+
 def url_mirror_list(resolved: DataFrame) -> DataFrame:
     """Each download's URLs ordered by priority as text (NULL last), then URL."""
     items = F.sort_array(F.collect_list(F.struct(F.col("priority").isNull().alias("np"), "priority", "url")))

@@ -66,6 +66,11 @@ def url_resolve(spark: SparkSession, root: str) -> DataFrame:
     return M.resolved_urls(registry_store(spark, root)).drop("fil")
 
 
+def url_catalog_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored version's mirrors as flat rows, ordered by abr."""
+    return M.url_catalog_versions(registry_store(spark, root))
+
+
 def url_mirror_list(spark: SparkSession, root: str) -> DataFrame:
     return M.url_mirror_list(M.resolved_urls(registry_store(spark, root)))
 

@@ -89,6 +89,20 @@ def test_masks_and_parse(spark, fetches):
     assert parsed["{nobrace"] == ("nobrace", "")
 
 
+def test_flat_catalog_has_one_row_per_mirror_in_abr_order(spark, fetches):
+    store = M.registry_append(fetches).where("version = 1")
+    rows = [tuple(r) for r in M.url_catalog_versions(store).collect()]
+    assert rows == [
+        (1, "AAA", "AAA", "file:///mirror-a/AAA.zip", "2", "1", "AAA"),
+        (1, "AAA", "AAA", "file:///mirror-b/AAA.zip", "10", "5", "AAA"),
+        (1, "AAA", "AAA", "https://c.example/x/x.zip", "3", None, "x"),
+        (1, "DDD", "DDD", "https://n.example/DDD.zip", None, None, "DDD"),
+        (1, "FFF", "FFF", "file:///mirror-a/F.zip", "2", "1", "F"),
+    ]
+    resolved = sorted((r.abr, r.url) for r in M.resolved_urls(store).collect())
+    assert sorted((r[1], r[3]) for r in rows) == resolved
+
+
 def test_hosts_as_text(spark, fetches):
     store = M.registry_append(fetches).where("version = 1")
     got = {r.alias: (r.priority, r.weight) for r in M.manifest_hosts(store).collect()}
