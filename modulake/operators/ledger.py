@@ -44,22 +44,27 @@ def attempt_errors(attempts: DataFrame) -> DataFrame:
     return fold_attempts(attempts).select("version", "abr", "downloaded", "errors", "attempts")
 
 
-def download_ledger_update(attempts: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def download_ledger_update(attempts: DataFrame, ledger: DataFrame | None = None, log: DataFrame | None = None) -> DataFrame:
     """The per-(version, abr) download ledger folded from the attempt log.
 
     With a previous ``ledger``, keys that have attempts in ``attempts`` are recomputed and all
-    other rows are kept as they are; an archive that was downloaded stays downloaded.
+    other rows are kept as they are; an archive that was downloaded stays downloaded. If
+    ``attempts`` holds only new attempts, ``log`` gives the earlier ones, which the keys'
+    error texts are made of as well.
     """
+    if log is not None:
+        earlier = log.join(attempts.select("version", "abr").distinct(), ["version", "abr"], "left_semi")
+        attempts = attempts.unionByName(earlier.select(attempts.columns))
     fresh = fold_attempts(attempts).select("version", "abr", "downloaded", "errors", "last_attempt_at")
     if ledger is None:
         return fresh
     kept = ledger.join(fresh.select("version", "abr"), ["version", "abr"], "left_anti")
-    old = ledger.select("version", "abr", F.col("downloaded").alias("was_downloaded"))
+    old = ledger.select("version", "abr", F.col("downloaded").alias("was_downloaded"), F.col("last_attempt_at").alias("was_at"))
     merged = fresh.join(old, ["version", "abr"], "left").select(
         "version", "abr",
         (F.col("downloaded") | F.coalesce("was_downloaded", F.lit(False))).alias("downloaded"),
         F.when(~(F.col("downloaded") | F.coalesce("was_downloaded", F.lit(False))), F.col("errors")).alias("errors"),
-        "last_attempt_at",
+        F.greatest("last_attempt_at", "was_at").alias("last_attempt_at"),
     )
     return kept.select(merged.columns).unionByName(merged)
 

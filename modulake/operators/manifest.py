@@ -61,6 +61,9 @@ def read_fetches(fetches: DataFrame) -> DataFrame:
     """
     doc = strip_bom("payload")
     v = F.try_parse_json(doc)
+    # The parser stops after the first value; text after it shows once the document stands inside another one.
+    whole = [F.try_parse_json(F.concat(F.lit(a), doc, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"d":', "}"))]
+    v = F.when(whole[0] & whole[1], v)
     ver = _field(v, "version")
     version = F.when(_vtype(ver).isin(*_INTEGER_TYPES), _vget(ver, "$", "int"))
     return fetches.select(
@@ -256,12 +259,13 @@ def version_current(store: DataFrame, strict: bool = False) -> DataFrame:
     return out
 
 
-def catalog_version_diff(catalog: DataFrame) -> DataFrame:
+def catalog_version_diff(catalog: DataFrame, store: DataFrame) -> DataFrame:
     """Downloads added, removed or changed (upd, fil or urls; NULL equals NULL) between each
-    stored version and the greatest stored version below it."""
+    version of the registry ``store`` and the greatest stored version below it; a stored
+    version may have no downloads."""
     cat = catalog.where(F.col("abr").isNotNull()).select("version", "abr", "upd", "fil", "urls")
     # One row per stored version: a handful of rows, so a global window is cheap here.
-    versions = cat.select("version").distinct()
+    versions = store.select("version").distinct()
     pairs = versions.select("version", F.lag("version").over(Window.orderBy("version")).alias("prev")).where(
         F.col("prev").isNotNull()
     )

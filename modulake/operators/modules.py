@@ -148,9 +148,10 @@ def attach_error_summary(status: DataFrame) -> DataFrame:
 
 def module_count(status: DataFrame) -> DataFrame:
     """Attached modules per type, plus a total row with NULL type."""
-    return status.where(F.col("attached") & F.col("mtype").isNotNull()).rollup("mtype").agg(
-        F.count(F.lit(1)).alias("attached_modules")
-    )
+    attached = status.where(F.col("attached") & F.col("mtype").isNotNull())
+    n = F.count(F.lit(1)).alias("attached_modules")
+    total = attached.agg(n).select(F.lit(None).cast("string").alias("mtype"), "attached_modules")
+    return attached.groupBy("mtype").agg(n).unionByName(total)
 
 
 def module_schema_discovery(members: DataFrame, catalog: DataFrame | None, schema_columns: DataFrame) -> DataFrame:

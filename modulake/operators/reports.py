@@ -76,7 +76,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def cognate_families(groups: DataFrame, max_rounds: int = 200) -> DataFrame:
+def cognate_families(groups: DataFrame) -> DataFrame:
     """Connected components of Strong-style numbers linked by a shared group, per module.
 
     Each group is first turned into a star: every number of the group is linked to the group's
@@ -102,7 +102,8 @@ def cognate_families(groups: DataFrame, max_rounds: int = 200) -> DataFrame:
         .select("module", F.col("n").alias("u"), F.col("c").alias("v"))
         .distinct()
     )
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         new_edges = cut_lineage(_small_star(_large_star(edges)))
         changed = (
             new_edges.withColumn("new", F.lit(True))
@@ -111,10 +112,6 @@ def cognate_families(groups: DataFrame, max_rounds: int = 200) -> DataFrame:
             .limit(1).count()
         )
         edges = new_edges
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("cognate families did not converge")
     # Converged: each edge links a number to its component's smallest number.
     nodes = rows.select("module", "n").distinct()
     return nodes.join(edges.select("module", F.col("u").alias("n"), F.col("v").alias("family")), ["module", "n"], "left").select(

@@ -4,13 +4,11 @@ Each spec table is checked with a fixed number of grouped aggregations over all
 once, so the plan does not grow with the number of modules:
 
 1. staged rows are masked by the module's declared columns and converted by the integer rule;
-2. one aggregation keyed by (module, *key) counts rows per key and failing casts;
-3. one aggregation keyed by module keeps the failing counts, the smallest failing text and the
-   smallest duplicated key.
+2. rows with a value that fails an integer column, few in most tables, are counted by module;
+3. complete keys are counted, and the smallest duplicated one of each module is kept.
 
-Both aggregations combine partially before the shuffle, so a module holding a large share of
-all rows is spread over many tasks in the first step and collapses to one row per task in the
-second. Findings from all tables are folded into one report per module.
+All aggregations combine partially before the shuffle, and only duplicated keys and failing rows
+reach the steps keyed by module, so a module holding a large share of all rows is spread over many tasks. Findings from all tables are folded into one report per module.
 """
 
 from __future__ import annotations
@@ -64,12 +62,11 @@ def masked_rows(rows: DataFrame, presence: DataFrame, spec: TableSpec) -> DataFr
 
 
 # Every table's rows are brought to one shape so that all tables of a module type are checked
-# by the same two aggregations: up to MAX_KEY key slots, each a struct (i int, t string) holding
-# a converted integer part or a text part, and up to MAX_INTS integer columns with a failure flag
-# and the raw text. Struct ordering compares slots in key order, so the smallest duplicated key
-# is the struct minimum.
-MAX_KEY = 4
-MAX_INTS = 4
+# by the same aggregations: key slots k0, k1, ..., each a struct (i int, t string) holding a
+# converted integer part or a text part, and for each integer column the raw text of a value that
+# fails (raw0, raw1, ...). The longest key and the most integer columns of the specs in use set the
+# number of slots. Struct ordering compares slots in key order, so the smallest duplicated key is
+# the struct minimum.
 _SLOT = "struct<i:int,t:string>"
 
 
@@ -85,45 +82,38 @@ def _slot(spec: TableSpec, pos: int) -> Column:
     return F.expr(f"named_struct('i', CAST(NULL AS INT), 't', CAST({quote_name(name)} AS STRING))")
 
 
-def normalized_rows(rows: DataFrame, presence: DataFrame, spec: TableSpec) -> DataFrame:
-    """(module, table_name, k1..k4, bad1..bad4, raw1..raw4) for one table's staged rows."""
-    if spec.key is not None and len(spec.key) > MAX_KEY or len(spec.integer_columns) > MAX_INTS:
-        raise ValueError(f"{spec.table}: at most {MAX_KEY} key parts and {MAX_INTS} integer columns")
+def _slots(df: DataFrame, prefix: str) -> list[str]:
+    return [c for c in df.columns if c.startswith(prefix) and c[len(prefix):].isdigit()]
+
+
+def normalized_rows(rows: DataFrame, presence: DataFrame, spec: TableSpec, specs: tuple[TableSpec, ...]) -> DataFrame:
+    """(module, table_name, k0.., raw0..) for one table's staged rows, as wide as ``specs`` need."""
     m = masked_rows(rows, presence, spec)
     ints = spec.integer_columns
-    bads, raws = [], []
-    for j in range(MAX_INTS):
-        if j < len(ints):
-            c = quote_name(ints[j])
-            bads.append(F.expr(f"{c} IS NOT NULL AND ({whole_int_sql(c)}) IS NULL").alias(f"bad{j}"))
-            raws.append(F.expr(c).alias(f"raw{j}"))
-        else:
-            bads.append(F.lit(False).alias(f"bad{j}"))
-            raws.append(F.lit(None).cast("string").alias(f"raw{j}"))
-    return m.select(
-        "module", F.lit(spec.table).alias("table_name"),
-        *[_slot(spec, i).alias(f"k{i}") for i in range(MAX_KEY)], *bads, *raws,
-    )
+    raws = []
+    for j in range(max(len(s.integer_columns) for s in specs)):
+        c = quote_name(ints[j]) if j < len(ints) else "CAST(NULL AS STRING)"
+        raws.append(F.expr(f"CASE WHEN ({whole_int_sql(c)}) IS NULL THEN {c} END" if j < len(ints) else c).alias(f"raw{j}"))
+    keys = [_slot(spec, i).alias(f"k{i}") for i in range(max(len(s.key or ()) for s in specs))]
+    return m.select("module", F.lit(spec.table).alias("table_name"), *keys, *raws)
 
 
-def table_checks(normalized: DataFrame) -> DataFrame:
-    """Per (module, table): failing-cast count and smallest failing text per integer slot, and
-    the smallest duplicated key with its row count (keys with a NULL part never collide)."""
-    kcols = [f"k{i}" for i in range(MAX_KEY)]
-    per_key = normalized.groupBy("module", "table_name", *kcols).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(f"bad{j}").alias(f"nbad{j}") for j in range(MAX_INTS)],
-        *[F.min(F.when(F.col(f"bad{j}"), F.col(f"raw{j}"))).alias(f"ex{j}") for j in range(MAX_INTS)],
-    )
+def failed_casts(normalized: DataFrame) -> DataFrame:
+    """(module, table_name, sub, bad, ex): how many values of an integer column fail, and the smallest."""
+    raws = F.array(*_slots(normalized, "raw"))
+    failing = normalized.where(F.exists(raws, lambda x: x.isNotNull())).select("module", "table_name", F.posexplode(raws).alias("sub", "ex"))
+    return failing.where(F.col("ex").isNotNull()).groupBy("module", "table_name", "sub").agg(F.count(F.lit(1)).alias("bad"), F.min("ex").alias("ex"))
+
+
+def duplicate_keys(normalized: DataFrame) -> DataFrame:
+    """(module, table_name, dup): the smallest duplicated key and its row count; keys with a NULL
+    part never collide."""
+    kcols = _slots(normalized, "k")
     complete = reduce(lambda a, b: a & b, [
         F.col(k).isNotNull() & (F.col(f"{k}.i").isNotNull() | F.col(f"{k}.t").isNotNull()) for k in kcols
     ])
-    dup = F.when((F.col("n") > 1) & complete, F.struct(*[F.col(k) for k in kcols], F.col("n").alias("copies")))
-    return per_key.groupBy("module", "table_name").agg(
-        *[F.sum(f"nbad{j}").alias(f"nbad{j}") for j in range(MAX_INTS)],
-        *[F.min(f"ex{j}").alias(f"ex{j}") for j in range(MAX_INTS)],
-        F.min(dup).alias("dup"),
-    )
+    per_key = normalized.where(complete).groupBy("module", "table_name", *kcols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return per_key.groupBy("module", "table_name").agg(F.min(F.struct(*kcols, F.col("n").alias("copies"))).alias("dup"))
 
 
 def _lookup(pairs: dict[str, object], key: Column) -> Column:
@@ -154,28 +144,24 @@ def missing_findings(modules: DataFrame, presence: DataFrame, spec: TableSpec, o
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_findings(checks: DataFrame, specs: tuple[TableSpec, ...]) -> DataFrame:
-    """Cast and duplicate findings of all tables from the shared aggregation."""
+def check_findings(normalized: DataFrame, specs: tuple[TableSpec, ...]) -> DataFrame:
+    """Cast and duplicate findings of all tables from their normalized rows."""
     orders = {s.table: i for i, s in enumerate(specs)}
     int_names = {f"{s.table}#{j}": c for s in specs for j, c in enumerate(s.integer_columns)}
     key_len = {s.table: len(s.key) for s in specs if s.key}
     t = F.col("table_name")
     order = _lookup(orders, t)
-    casts = checks.select("module", "table_name", F.explode(F.array(*[
-        F.struct(F.lit(j).alias("sub"), F.col(f"nbad{j}").alias("bad"), F.col(f"ex{j}").alias("ex"))
-        for j in range(MAX_INTS)
-    ])).alias("c")).where(F.col("c.bad") > 0)
-    col_name = _lookup(int_names, F.concat(t, F.lit("#"), F.col("c.sub").cast("string")))
-    cast_rows = casts.select(
-        "module", "table_name", order.alias("table_order"), F.lit(CAST).alias("rank"), F.col("c.sub").alias("sub"),
+    col_name = _lookup(int_names, F.concat(t, F.lit("#"), F.col("sub").cast("string")))
+    cast_rows = failed_casts(normalized).select(
+        "module", "table_name", order.alias("table_order"), F.lit(CAST).alias("rank"), "sub",
         col_name.alias("column_name"),
-        F.format_string("invalid integer in %s.%s: '%s'", t, col_name, F.col("c.ex")).alias("message"),
-        F.col("c.bad").alias("bad_values"), F.col("c.ex").alias("example"),
+        F.format_string("invalid integer in %s.%s: '%s'", t, col_name, F.col("ex")).alias("message"),
+        F.col("bad").alias("bad_values"), F.col("ex").alias("example"),
         F.lit(None).cast("string").alias("witness"), F.lit(None).cast("bigint").alias("copies"),
     )
-    parts = F.array(*[F.coalesce(F.col(f"dup.k{i}.i").cast("string"), F.col(f"dup.k{i}.t")) for i in range(MAX_KEY)])
+    parts = F.array(*[F.coalesce(F.col(f"dup.k{i}.i").cast("string"), F.col(f"dup.k{i}.t")) for i in range(len(_slots(normalized, "k")))])
     witness = F.array_join(F.slice(parts, 1, _lookup(key_len, t)), " ")
-    dup_rows = checks.where(F.col("dup").isNotNull()).select(
+    dup_rows = duplicate_keys(normalized).select(
         "module", "table_name", order.alias("table_order"), F.lit(DUPLICATE).alias("rank"), F.lit(0).alias("sub"),
         F.lit(None).cast("string").alias("column_name"),
         F.concat(F.lit("Not unique "), t, F.lit(": "), witness).alias("message"),
@@ -214,13 +200,9 @@ class Validation:
     def normalized(self, specs: tuple[TableSpec, ...] | None = None) -> DataFrame:
         chosen = specs or self.specs
         return reduce(DataFrame.unionByName, [
-            normalized_rows(self.staged.rows(s), self.presence(s), s) for s in chosen
+            normalized_rows(self.staged.rows(s), self.presence(s), s, chosen) for s in chosen
         ])
 
-    def checks(self, specs: tuple[TableSpec, ...] | None = None) -> DataFrame:
-        """One aggregation pair over the key rows of all (or the given) tables."""
-        return table_checks(self.normalized(specs))
-
     def findings(self, specs: tuple[TableSpec, ...] | None = None) -> DataFrame:
         chosen = specs or self.specs
         missing = [missing_findings(self.modules, self.presence(s), s, self.specs.index(s)) for s in chosen]
@@ -234,7 +216,7 @@ class Validation:
                     errors, s.table, self.specs.index(s), MISSING, F.lit(-1), F.lit(None),
                     F.concat(F.lit(f"table {s.table} could not be read: "), F.col("error")),
                 ))
-        found = check_findings(self.checks(chosen), self.specs)
+        found = check_findings(self.normalized(chosen), self.specs)
         return reduce(DataFrame.unionByName, missing + unreadable + [found])
 
     def first_messages(self, findings: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modulake.functions import abr_of
 from modulake.operators import consolidate as C
 from modulake.operators import reports as R
+from modulake.operators import scripture as S
 from modulake.operators.catalog import spec_presence
 from modulake.operators.validate import Validation
 from modulake.sources.staged import StagedTables
@@ -164,5 +165,18 @@ def cognate_group_closure(spark: SparkSession, root: str) -> DataFrame:
 def exclusion_audit(spark: SparkSession, root: str) -> DataFrame:
     staged = StagedTables(spark, root)
     verdicts = Validation(staged, "bible").report().unionByName(Validation(staged, "dictionary").report())
-    return R.exclusion_audit(verdicts, staged.table("exclusion_list"))
+    return R.exclusion_audit(verdicts, staged.table("exclusion_list"), staged.schema_columns)
 
+
+
+def parallel_verses(spark: SparkSession, root: str) -> DataFrame:
+    return S.parallel_verses(bible_verses(spark, root))
+
+
+def story_passages(spark: SparkSession, root: str) -> DataFrame:
+    c = _bible(spark, root)
+    return S.story_passages(c.table("bible_stories"), c.table("bible_verses"))
+
+
+def strong_concordance(spark: SparkSession, root: str) -> DataFrame:
+    return S.strong_concordance(bible_verses(spark, root), dictionary_entries(spark, root))

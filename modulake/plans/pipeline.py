@@ -18,7 +18,7 @@ from modulake.operators import modules as MO
 from modulake.operators.validate import Validation
 from modulake.plans.consolidation_jobs import Consolidation
 from modulake.sources.staged import StagedTables
-from modulake.sources.store import PublishError, TableStore, new_work_dir, read_snapshot, write_snapshot
+from modulake.sources.store import PublishError, TableStore, cut_lineage, new_work_dir, write_snapshot
 from modulake.specs import SPECS_BY_TYPE
 
 STAGES = ("registry", "downloads", "attach", "validate", "consolidate")
@@ -64,62 +64,83 @@ class ImportRun:
         self.version = version
 
     # -- stage 1: registry -------------------------------------------------------------
+    def registry_before(self) -> DataFrame | None:
+        return self.store.read("registry") if self.store.exists("registry") else None
+
     def stage_registry(self) -> None:
         fetches = self.staged.table("registry_fetches")
-        old = self.store.read("registry") if self.store.exists("registry") else None
+        old = self.registry_before()
         new = M.registry_append(fetches, old)
         registry = new if old is None else old.unionByName(new)
         self.store.publish("registry", registry, key=["version"], sort_by=["version"])
-        self.store.publish("registry_rejects", M.fetch_outcomes(fetches, old).where(
-            F.col("outcome").isin("unparsed", "wrong_version")), key=["fetch_id"])
-        catalog = M.download_catalog(self.store.read("registry"))
-        write_snapshot(catalog, f"{self.work}/catalog")
+        rejects = M.fetch_outcomes(fetches, old).where(F.col("outcome").isin("unparsed", "wrong_version"))
+        if self.store.exists("registry_rejects"):  # a fetch rejected in an earlier run stays recorded
+            known = self.store.read("registry_rejects")
+            rejects = known.unionByName(rejects.join(known, "fetch_id", "left_anti"))
+        self.store.publish("registry_rejects", rejects, key=["fetch_id"])
+        write_snapshot(M.download_catalog(self.store.read("registry")), f"{self.work}/catalog")
+
+    def all_catalogs(self) -> DataFrame:
+        schema = M.download_catalog(self.store.read("registry"), check_key=False).schema
+        return self.spark.read.schema(schema).parquet(f"{self.work}/catalog")
 
     def catalog(self) -> DataFrame:
-        return read_snapshot(self.spark, f"{self.work}/catalog", self.version)
+        """The catalog of the chosen version, or of the greatest stored one."""
+        version = self.version
+        if version is None:
+            version = M.version_current(self.store.read("registry")).first()["current_version"]
+        return self.all_catalogs().where(F.col("version") == F.lit(version))
 
     # -- stage 2: download ledger ----------------------------------------------------------
-    def stage_downloads(self) -> None:
+    def update_ledger(self) -> None:
         attempts = self.staged.table("download_attempts")
         old = self.store.read("download_ledger") if self.store.exists("download_ledger") else None
         ledger = L.download_ledger_update(attempts, old)
         self.store.publish("download_ledger", ledger, key=["version", "abr"])
+
+    def seed_downloads(self) -> DataFrame:
+        """Give every archive of the catalog a row in the status ledger; returns that catalog."""
         cat = self.catalog()
         status_old = (
             self.store.read("downloads_status") if self.store.exists("downloads_status")
             else self.spark.createDataFrame([], "abr string, downloaded boolean, errors string")
         )
-        seeded = L.ledger_seed(status_old, cat)
+        self.store.publish("downloads_status", L.ledger_seed(status_old, cat), key=["abr"])
+        return cat
+
+    def stage_downloads(self) -> None:
+        self.update_ledger()
+        cat = self.seed_downloads()
+        attempts = self.staged.table("download_attempts")
         outcomes = L.attempt_errors(attempts).join(cat.select("version").distinct(), "version", "left_semi")
-        self.store.publish("downloads_status", L.ledger_record(seeded, outcomes), key=["abr"])
+        self.store.publish("downloads_status", L.ledger_record(self.store.read("downloads_status"), outcomes), key=["abr"])
 
     # -- stage 3: attachment -------------------------------------------------------------
     def stage_attach(self, stop_inside: bool = False) -> None:
         # Members are listed for archives that were fetched; names starting with '.' take the
         # fil of their own version's catalog entry.
         members = self.staged.table("archive_members")
-        all_versions = self.spark.read.parquet(f"{self.work}/catalog")
+        all_versions = self.all_catalogs()
         status = MO.module_attach_status(members, all_versions, self.staged.schema_columns)
-        if stop_inside:
-            raise StageStopped("stopped inside the attach stage")
-        old = self.module_ledger() if self.store.exists(MODULE_LEDGER) else None
-        fresh = status.select(
-            "module", "abr", "mtype", "attached", "attach_error",
+        # Known modules keep their row and new ones are seeded first; outcomes follow in a second write.
+        seeds = status.select(
+            "module", "abr", "mtype", F.lit(False).alias("attached"), F.lit(None).cast("string").alias("attach_error"),
             F.lit(False).alias("valid"), F.lit(None).cast("string").alias("validation_error"),
         )
-        if old is None:
-            ledger = fresh
-        else:
-            # New modules are seeded; known ones get the new attach outcome and keep the rest.
-            seeded = old.unionByName(fresh.join(old.select("module"), "module", "left_anti"))
-            upd = status.select("module", F.col("attached").alias("a2"), F.col("attach_error").alias("e2"))
-            ledger = seeded.join(upd, "module", "left").select(
-                "module", "abr", "mtype",
-                F.coalesce("a2", "attached").alias("attached"),
-                F.when(F.col("a2").isNotNull(), F.col("e2")).otherwise(F.col("attach_error")).alias("attach_error"),
-                "valid", "validation_error",
-            )
-        self.store.publish(MODULE_LEDGER, ledger.select(*MODULE_LEDGER_COLUMNS), key=["module"])
+        if self.store.exists(MODULE_LEDGER):
+            old = self.module_ledger()
+            seeds = old.unionByName(seeds.join(old.select("module"), "module", "left_anti"))
+        self.store.publish(MODULE_LEDGER, seeds, key=["module"])
+        if stop_inside:
+            raise StageStopped("stopped between the two writes of the attach stage")
+        outcome = status.select("module", F.col("attached").alias("a2"), F.col("attach_error").alias("e2"))
+        ledger = self.module_ledger().join(outcome, "module", "left").select(
+            "module", "abr", "mtype",
+            F.coalesce("a2", "attached").alias("attached"),
+            F.when(F.col("a2").isNotNull(), F.col("e2")).otherwise(F.col("attach_error")).alias("attach_error"),
+            "valid", "validation_error",
+        )
+        self.store.publish(MODULE_LEDGER, ledger, key=["module"])
 
     def module_ledger(self) -> DataFrame:
         return self.store.read(MODULE_LEDGER)
@@ -238,3 +259,48 @@ def table_materialize(spark: SparkSession, root: str, work: str | None = None) -
     verses = Consolidation(StagedTables(spark, root), "bible").table("bible_verses")
     return materialize(store, "bible_verses", verses, ["abr", "book_number", "chapter", "verse"])
 
+
+
+def registry_import(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Store new manifest versions, record rejects, rebuild the catalog and seed the download ledger; returns the registry."""
+    run = ImportRun(spark, root, work or new_work_dir(spark, "registry"))
+    run.stage_registry()
+    run.seed_downloads()
+    return run.store.read("registry")
+
+
+def manifest_append(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Append new versions to the registry store; returns the outcome of every fetch."""
+    run = ImportRun(spark, root, work or new_work_dir(spark, "manifests"))
+    outcomes = cut_lineage(M.fetch_outcomes(run.staged.table("registry_fetches"), run.registry_before()))
+    run.stage_registry()
+    return outcomes
+
+
+def download_catalog_build(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Write the download catalog of every stored version after its key check, and return it."""
+    run = ImportRun(spark, root, work or new_work_dir(spark, "catalogs"))
+    run.stage_registry()
+    return run.all_catalogs()
+
+
+def download_ledger_update(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Rewrite the download ledger from the attempt log; rows without attempts stay as they are."""
+    run = ImportRun(spark, root, work or new_work_dir(spark, "ledger"))
+    run.update_ledger()
+    return run.store.read("download_ledger")
+
+
+def _stored_verdicts(spark: SparkSession, root: str, mtype: str, work: str | None) -> DataFrame:
+    store = TableStore(spark, work or new_work_dir(spark, f"{mtype}-verdicts"))
+    return store.publish(f"{mtype}_verdicts", Validation(StagedTables(spark, root), mtype).report(), key=["module"])
+
+
+def bible_validation(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Check every bible module and store one verdict and report per module."""
+    return _stored_verdicts(spark, root, "bible", work)
+
+
+def dictionary_validation(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Check every dictionary module and store one verdict and report per module."""
+    return _stored_verdicts(spark, root, "dictionary", work)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modulake.operators import ledger as L
 from modulake.operators import manifest as M
+from modulake.sources.manifests import read_manifest_files
 from modulake.sources.staged import read_table
 from modulake.sources.store import new_work_dir, read_snapshot, write_snapshot
 
@@ -89,15 +90,19 @@ def version_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_version_diff(spark: SparkSession, root: str) -> DataFrame:
-    return M.catalog_version_diff(catalog(spark, root))
+    store = registry_store(spark, root)
+    return M.catalog_version_diff(M.download_catalog(store), store)
 
 
 def snapshot_read(spark: SparkSession, root: str, version: int | None = None, store_dir: str | None = None) -> DataFrame:
     """Write the catalog partitioned by version (replacing only the written versions), then
     read one version back, or the greatest stored one."""
-    path = store_dir or new_work_dir(spark, "catalog")
-    write_snapshot(catalog(spark, root).select("version", "abr", "fil", "urls"), path)
-    return read_snapshot(spark, path, version).select("version", "abr", "fil", "urls")
+    path, store = store_dir or new_work_dir(spark, "catalog"), registry_store(spark, root)
+    rows = M.download_catalog(store).select("version", "abr", "fil", "urls")
+    write_snapshot(rows, path)
+    if version is None:  # a stored version without downloads is current all the same
+        version = M.version_current(store).first()["current_version"]
+    return read_snapshot(spark, path, version, schema=rows.schema).select("version", "abr", "fil", "urls")
 
 
 def attempt_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -136,3 +141,8 @@ def ledger_record(spark: SparkSession, root: str) -> DataFrame:
     ledger, _, newest = _seeded_ledger(spark, root)
     outcomes = L.attempt_errors(_attempts(spark, root)).join(newest, "version", "left_semi")
     return L.ledger_record(ledger, outcomes)
+
+
+def manifest_unpack(spark: SparkSession, root: str) -> DataFrame:
+    """Decompress manifest files as downloaded, and read each one's version and document."""
+    return read_manifest_files(spark.read.parquet(f"{root}/manifest_files.parquet"))

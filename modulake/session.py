@@ -40,15 +40,14 @@ def ship_package(spark: SparkSession, package=None) -> None:
 
     Jobs that run Python inside tasks (SQLite reads, archive downloads) pickle functions of
     this package by reference, so the workers must import it. The package folder is zipped
-    once per session into the shared folder and added with ``addPyFile``.
+    once per session into a temporary folder of the driver; ``addPyFile`` sends it on.
     """
     import hashlib
     import os
+    import tempfile
     import zipfile
 
     import modulake
-    from modulake.sources.store import shared_dir
-
     pkg = package or modulake
     base = os.path.dirname(os.path.abspath(pkg.__file__))
     name = pkg.__name__
@@ -60,14 +59,9 @@ def ship_package(spark: SparkSession, package=None) -> None:
     for d, _, fs in os.walk(base):
         files += [os.path.join(d, f) for f in fs if f.endswith((".py", ".sql"))]
     digest = hashlib.sha1("".join(sorted(files)).encode() + b"".join(open(f, "rb").read() for f in sorted(files)))
-    target_dir = shared_dir(spark).replace("file:", "", 1) + "/pyfiles"
-    os.makedirs(target_dir, exist_ok=True)
-    target = f"{target_dir}/{name}-{digest.hexdigest()[:12]}.zip"
-    if not os.path.exists(target):
-        tmp = f"{target}.{os.getpid()}.part"
-        with zipfile.ZipFile(tmp, "w") as zf:
-            for f in files:
-                zf.write(f, os.path.join(name, os.path.relpath(f, base)))
-        os.replace(tmp, target)
+    target = os.path.join(tempfile.mkdtemp(prefix="modulake-package-"), f"{name}-{digest.hexdigest()[:12]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for f in files:
+            zf.write(f, os.path.join(name, os.path.relpath(f, base)))
     sc.addPyFile(target)
     _SHIPPED.add(key)

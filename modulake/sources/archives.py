@@ -20,8 +20,10 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,8 @@ CHUNK = 1 << 20
 
 
 def escape_url(url: str) -> str:
-    """Escape the two characters mirror URLs are known to carry unescaped: space and '◇'."""
-    return url.replace(" ", "%20").replace("◇", "%E2%97%87")
+    """Percent-encode every character that a URL cannot hold; escapes already there stay."""
+    return quote(url, safe="%/:?#[]@!$&'()*+,;=~")
 
 
 def _download(url: str, target: str, timeout: float) -> int:

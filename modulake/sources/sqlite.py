@@ -1,7 +1,6 @@
 """Module files: listing, schema discovery and table scans of SQLite databases.
 
-Files are listed with Spark's ``binaryFile`` source (path and length only, so no content is
-read), and each task opens its share of the files with Python's ``sqlite3`` in read-only,
+Folders are listed by tasks, and each task opens its share of the files with Python's ``sqlite3`` in read-only,
 immutable mode. Rows leave the task as Arrow batches of bounded size, every value as text
 (one SQLite column may hold integers, reals and text). A file that cannot be opened, or that
 fails part-way, yields an error row instead of failing the job; validation then drops that
@@ -34,19 +33,26 @@ DISCOVERY_SCHEMA = (
 def list_module_files(spark: SparkSession, folder: str) -> DataFrame:
     """(path, module, size_bytes) for every top-level ``*.SQLite3`` file of ``folder``.
 
-    Only path and length are selected, so ``binaryFile`` does not read file contents. The
-    suffix test is a plain column filter (the glob filter option mishandles some non-ASCII
-    names). Spark's file listing skips names starting with '.' or '_'.
+    A task lists the mounted folder, since Spark's own listing hides names that start with '_'
+    or '.', which module names may do.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-        .select("path", F.col("length").alias("size_bytes"))
-        .where(F.col("path").endswith(SUFFIX))
-    )
-    stem = F.regexp_extract(F.col("path"), r"([^/]+)\.SQLite3$", 1)
-    return files.select("path", stem.alias("module"), "size_bytes")
+    return list_folders(spark.createDataFrame([(folder,)], "folder string")).select("path", "module", "size_bytes")
+
+
+def list_folders(folders: DataFrame) -> DataFrame:
+    """The module files of many folders (column ``folder``), each folder listed by one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch.column("folder").to_pylist():
+                with os.scandir(local_path(folder)) as entries:
+                    found = [(folder, "file:" + e.path, e.name[: -len(SUFFIX)], e.stat().st_size)
+                             for e in entries if e.name.endswith(SUFFIX) and len(e.name) > len(SUFFIX) and e.is_file()]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names=["folder", "path", "module", "size_bytes"])
+
+    ship_package(folders.sparkSession)
+    return folders.select("folder").mapInArrow(run, "folder string, path string, module string, size_bytes long")
 
 
 def local_path(uri: str) -> str:

@@ -85,11 +85,14 @@ def path_exists(spark: SparkSession, p: str) -> bool:
 
 class TableStore:
     """A folder of published tables. Each publish writes ``<name>/v/<id>`` and then a marker
-    ``<name>/_published/<seq>-<id>``; the highest marker is the current table."""
+    ``<name>/_published/<seq>-<id>``; the highest marker is the current table. A publisher first
+    claims its number in ``<name>/_claims``, so two never share one. Of the versions that one
+    store object wrote, the current one and the one before it are kept."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     def _markers(self, name: str) -> list[str]:
         return [m for m in list_names(self.spark, f"{self.root}/{name}/_published") if "-" in m]
@@ -111,7 +114,7 @@ class TableStore:
         return self.spark.read.parquet(loc)
 
     def publish(self, name: str, df: DataFrame, key: list[str] | None = None,
-                sort_by: list[str] | None = None, partition_count: int | None = None) -> DataFrame:
+                sort_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` to a new version, check its key on the written rows, then publish.
 
         The rows are range-partitioned and sorted by ``sort_by`` (the key by default) so the
@@ -123,20 +126,25 @@ class TableStore:
         order = sort_by if sort_by is not None else key
         out = df
         if order:
-            n = partition_count or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+            out = df.repartitionByRange(*order).sortWithinPartitions(*order)
         out.write.mode("errorifexists").parquet(loc)
-        written = self.spark.read.parquet(loc)
         if key:
             from modulake.operators.reports import key_violations
 
-            bad = key_violations(written, key).limit(1).collect()
+            bad = key_violations(self.spark.read.parquet(loc), key).limit(1).collect()
             if bad:
                 raise PublishError(f"{name}: key {key} is not unique, e.g. {bad[0].asDict()}")
         seq = len(self._markers(name))
-        while not create_marker(self.spark, f"{self.root}/{name}/_published/{seq:012d}-{vid}"):
+        while not create_marker(self.spark, f"{self.root}/{name}/_claims/{seq:012d}"):
             seq += 1
-        return written
+        create_marker(self.spark, f"{self.root}/{name}/_published/{seq:012d}-{vid}")
+        written = self._written.setdefault(name, [])
+        written.append(loc)
+        for old in written[:-2]:
+            path, fs = _path(self.spark, old)
+            fs.delete(path, True)
+            written.remove(old)
+        return self.spark.read.parquet(loc)
 
 
 def write_snapshot(df: DataFrame, path: str, partition: str = "version") -> None:
@@ -149,9 +157,12 @@ def write_snapshot(df: DataFrame, path: str, partition: str = "version") -> None
     )
 
 
-def read_snapshot(spark: SparkSession, path: str, version: int | None = None, partition: str = "version") -> DataFrame:
-    """Rows of one version, or of the greatest stored version; the filter prunes partitions."""
-    df = spark.read.parquet(path)
+def read_snapshot(spark: SparkSession, path: str, version: int | None = None, partition: str = "version",
+                  schema=None) -> DataFrame:
+    """Rows of one version, or of the greatest stored version; the filter prunes partitions.
+
+    With ``schema`` a folder into which no row was ever written reads as an empty table."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if version is None:
         versions = [
             int(n.split("=", 1)[1]) for n in list_names(spark, path) if n.startswith(f"{partition}=")

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modulake.operators.ledger import fold_attempts
 from modulake.sources.store import TableStore
-from modulake.streaming.common import read_earlier_epochs, table_glob, write_epoch
+from modulake.streaming.common import read_earlier_epochs, read_epochs, table_glob, write_epoch
 
 LEDGER = "download_ledger"
 
@@ -37,12 +37,13 @@ class AttemptLogStream:
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.dropDuplicates(["attempt_id"]).persist()
-        earlier = read_earlier_epochs(self.spark, self.log_path, epoch_id)
+        earlier = read_earlier_epochs(self.spark, self.log_path, epoch_id, batch.schema)
         new = batch if earlier is None else batch.join(earlier.select("attempt_id"), "attempt_id", "left_anti")
         write_epoch(new, self.log_path, epoch_id)
         batch.unpersist()
-        log = self.spark.read.parquet(self.log_path).where(F.col("epoch") <= F.lit(epoch_id)).drop("epoch")
-        touched = self.spark.read.parquet(self.log_path).where(F.col("epoch") == F.lit(epoch_id)).select(
+        stored = read_epochs(self.spark, self.log_path, batch.schema)
+        log = stored.where(F.col("epoch") <= F.lit(epoch_id)).drop("epoch")
+        touched = stored.where(F.col("epoch") == F.lit(epoch_id)).select(
             "version", "abr").distinct()
         fresh = fold_attempts(log.join(touched, ["version", "abr"], "left_semi")).select(
             "version", "abr", "downloaded", "errors", "last_attempt_at"

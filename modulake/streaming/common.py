@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def table_glob(root: str, name: str) -> str:
@@ -30,7 +31,12 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     )
 
 
-def read_earlier_epochs(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
+def read_epochs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of all epochs; empty batches leave no file, so the schema is given."""
+    return spark.read.schema(StructType([*schema.fields, StructField("epoch", LongType())])).parquet(path)
+
+
+def read_earlier_epochs(spark: SparkSession, path: str, epoch_id: int, schema: StructType) -> DataFrame | None:
     """Rows written by epochs before ``epoch_id`` (None before the first write)."""
     from pyspark.sql import functions as F
 
@@ -38,4 +44,4 @@ def read_earlier_epochs(spark: SparkSession, path: str, epoch_id: int) -> DataFr
 
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("epoch") < F.lit(epoch_id))
+    return read_epochs(spark, path, schema).where(F.col("epoch") < F.lit(epoch_id))

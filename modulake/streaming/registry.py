@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modulake.operators.manifest import accepted_fetches, read_fetches
+from modulake.operators.manifest import accepted_fetches, fetch_outcomes, read_fetches
 from modulake.sources.store import TableStore
 from modulake.streaming.common import table_glob, write_epoch
 
@@ -34,11 +34,13 @@ class RegistryFetchStream:
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         read = read_fetches(batch).persist()
-        rejected = read.where(~F.col("parsed") | ~F.coalesce(F.col("version") == F.col("expected_version"), F.lit(False)))
+        held = self.store.read(REGISTRY) if self.store.exists(REGISTRY) else None
+        outcomes = fetch_outcomes(batch, held).where(F.col("outcome").isin("unparsed", "wrong_version"))
+        rejected = read.join(outcomes.select("fetch_id", F.col("outcome").alias("reason")), "fetch_id")
         write_epoch(
             rejected.select(
                 "fetch_id", "expected_version", "fetched_at", "version",
-                F.when(~F.col("parsed"), F.lit("unparsed")).otherwise(F.lit("wrong_version")).alias("reason"),
+                "reason",
             ),
             self.quarantine_path, epoch_id,
         )

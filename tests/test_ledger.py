@@ -1,5 +1,7 @@
 """Attempt folding, ledgers and mirror health."""
 
+from datetime import datetime
+
 import pytest
 
 from modulake.operators import ledger as L
@@ -55,3 +57,11 @@ def test_seed_pending_record(spark):
 def test_mirror_health(attempts):
     got = {r.host: (r.attempts, r.failures, r.archives) for r in L.mirror_health(attempts).collect()}
     assert got == {"m1.example": (4, 4, 0), "m2.example": (1, 0, 1), "m3.example:21": (1, 1, 0)}
+
+
+def test_a_late_attempt_joins_the_earlier_ones(spark):
+    columns = "attempt_id long, version int, abr string, attempt_no int, started_at timestamp, error string"
+    log = spark.createDataFrame([(1, 1, "A", 1, datetime(2024, 1, 9), "e1;")], columns)
+    late = spark.createDataFrame([(2, 1, "A", 2, datetime(2024, 1, 3), "e2;")], columns)
+    row = L.download_ledger_update(late, L.download_ledger_update(log), log).first()
+    assert (row.downloaded, row.errors, row.last_attempt_at) == (False, "e1;e2;", datetime(2024, 1, 9))

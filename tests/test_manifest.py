@@ -2,9 +2,14 @@
 
 import json
 
+import gzip
+import io
+import zipfile
+
 import pytest
 
 from modulake.operators import manifest as M
+from modulake.sources.manifests import read_manifest_files
 from tables import ts
 
 HOSTS = [
@@ -136,6 +141,33 @@ def test_version_current_and_diff(spark, fetches):
     assert tuple(M.version_current(empty).first()) == (None, 0)
     with pytest.raises(ValueError):
         M.version_current(store, strict=True)
-    diff = {(r.version, r.abr): r.change for r in M.catalog_version_diff(M.download_catalog(store)).collect()}
+    diff = {(r.version, r.abr): r.change for r in M.catalog_version_diff(M.download_catalog(store), store).collect()}
     # Version 3 was stored from the fetch listing only host "a".
     assert diff == {(3, "AAA"): "changed", (3, "DDD"): "changed"}
+    # A stored version without downloads still comes between the ones around it.
+    docs = [(1, '{"version":1,"downloads":[{"abr":"X"}]}'), (2, '{"version":2,"downloads":[]}'), (3, '{"version":3,"downloads":[{"abr":"X"}]}')]
+    store = spark.createDataFrame(docs, "version int, document string")
+    diff = {(r.version, r.abr): r.change for r in M.catalog_version_diff(M.download_catalog(store), store).collect()}
+    assert diff == {(2, "X"): "removed", (3, "X"): "added"}
+
+
+def test_text_after_the_document_is_not_json(spark):
+    payloads = ['{"version":1} xyz', '{"version":1}{"version":1}', '{"version":1},{"version":1}', ' {"version":1} ', '{"version":1']
+    rows = [(i, 1, None, p) for i, p in enumerate(payloads)]
+    read = M.read_fetches(spark.createDataFrame(rows, "fetch_id long, expected_version int, fetched_at timestamp, payload string"))
+    assert [(r.parsed, r.version) for r in read.orderBy("fetch_id").collect()] == [(False, None)] * 3 + [(True, 1), (False, None)]
+
+
+def test_manifest_files(spark):
+    """Both kinds of compression, and damaged files made up for the test."""
+    text = '\ufeff{"version":4}'
+    packed = gzip.compress(text.encode())
+    one, two = io.BytesIO(), io.BytesIO()
+    for target, names in ((one, ["a.json"]), (two, ["a", "b"])):
+        with zipfile.ZipFile(target, "w") as z:
+            for name in names:
+                z.writestr(name, text)
+    files = [packed, one.getvalue(), two.getvalue(), packed[:-3], one.getvalue()[:-5], text.encode(), b"", gzip.compress(b"\xff")]
+    df = spark.createDataFrame([(i, 4, None, bytearray(f)) for i, f in enumerate(files)], "fetch_id long, expected_version int, fetched_at timestamp, content binary")
+    got = read_manifest_files(df).orderBy("fetch_id").collect()
+    assert [(r.version, r.parsed, r.document) for r in got] == [(4, True, '{"version":4}')] * 2 + [(None, False, None)] * 6
