@@ -116,12 +116,13 @@ class ImportRun:
         self.store.publish("downloads_status", L.ledger_record(self.store.read("downloads_status"), outcomes), key=["abr"])
 
     # -- stage 3: attachment -------------------------------------------------------------
+    def attach_status(self) -> DataFrame:
+        """Every module file of the fetched archives, and why it cannot be attached, if so. Names
+        starting with '.' take the fil of their own version's catalog entry."""
+        return MO.module_attach_status(self.staged.table("archive_members"), self.all_catalogs(), self.staged.schema_columns)
+
     def stage_attach(self, stop_inside: bool = False) -> None:
-        # Members are listed for archives that were fetched; names starting with '.' take the
-        # fil of their own version's catalog entry.
-        members = self.staged.table("archive_members")
-        all_versions = self.all_catalogs()
-        status = MO.module_attach_status(members, all_versions, self.staged.schema_columns)
+        status = self.attach_status()
         # Known modules keep their row and new ones are seeded first; outcomes follow in a second write.
         seeds = status.select(
             "module", "abr", "mtype", F.lit(False).alias("attached"), F.lit(None).cast("string").alias("attach_error"),

@@ -71,7 +71,7 @@ def _connect(path: str) -> sqlite3.Connection:
     return sqlite3.connect(uri, uri=True)
 
 
-def _quote_ident(name: str) -> str:
+def quote_ident(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
@@ -86,7 +86,7 @@ def _discover_file(path: str, module: str) -> list[dict]:
             tables = [r[0] for r in con.execute(
                 "SELECT name FROM sqlite_master WHERE type IN ('table', 'view') ORDER BY name")]
             for t in tables:
-                for cid, name, decl, notnull, _default, pk in con.execute(f"PRAGMA table_info({_quote_ident(t)})"):
+                for cid, name, decl, notnull, _default, pk in con.execute(f"PRAGMA table_info({quote_ident(t)})"):
                     rows.append(dict(module=module, table_name=t, cid=cid, column_name=name,
                                      declared_type=decl or "", notnull=bool(notnull), pk=pk))
         finally:
@@ -142,13 +142,13 @@ def scan_tables(files: DataFrame, table: str, columns: list[str], batch_rows: in
             yield emit([(module, *([None] * len(columns)), f"{type(e).__name__}: {e}")])
             return
         try:
-            present = {r[1] for r in con.execute(f"PRAGMA table_info({_quote_ident(table)})")}
+            present = {r[1] for r in con.execute(f"PRAGMA table_info({quote_ident(table)})")}
             if not present:
                 return
             select = ", ".join(
-                f"CAST({_quote_ident(c)} AS TEXT)" if c in present else "NULL" for c in columns
+                f"CAST({quote_ident(c)} AS TEXT)" if c in present else "NULL" for c in columns
             )
-            cur = con.execute(f"SELECT {select} FROM {_quote_ident(table)}")
+            cur = con.execute(f"SELECT {select} FROM {quote_ident(table)}")
             while True:
                 chunk = cur.fetchmany(batch_rows)
                 if not chunk:
