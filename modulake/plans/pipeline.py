@@ -220,15 +220,21 @@ def import_restart(spark: SparkSession, root: str, stop_in: str = "attach", work
     return run.run()
 
 
-def _publish_type(spark: SparkSession, root: str, mtype: str, work: str | None) -> TableStore:
+def _publish_type(spark: SparkSession, root: str, mtype: str, work: str | None, only: str | None = None) -> TableStore:
+    """Publish the tables of one module type, or ``only`` the one of that name."""
     store = TableStore(spark, work or new_work_dir(spark, f"{mtype}-tables"))
     c = Consolidation(StagedTables(spark, root), mtype)
     for spec in SPECS_BY_TYPE[mtype]:
-        key = publish_key(spec)
-        store.publish(spec.output, c.table(spec.output), key=key, sort_by=publish_order(spec))
+        if only in (None, spec.output):
+            store.publish(spec.output, c.table(spec.output), key=publish_key(spec), sort_by=publish_order(spec))
     return store
 
 
+def bible_verses(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Publish the verses of the valid bible modules, sorted, after their key check."""
+    return _publish_type(spark, root, "bible", work, only="bible_verses").read("bible_verses")
+
+
 def bible_consolidation(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Publish the seven bible tables from the valid bible modules; returns the verses."""
     return _publish_type(spark, root, "bible", work).read("bible_verses")
@@ -292,6 +298,14 @@ def download_ledger_update(spark: SparkSession, root: str, work: str | None = No
     return run.store.read("download_ledger")
 
 
+def module_attach_status(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Seed the module ledger with the modules of the newest archives and record which can be attached."""
+    run = ImportRun(spark, root, work or new_work_dir(spark, "attach"))
+    run.stage_registry()
+    run.stage_attach()
+    return run.module_ledger().select("module", "abr", "mtype", "attached", "attach_error")
+
+
 def _stored_verdicts(spark: SparkSession, root: str, mtype: str, work: str | None) -> DataFrame:
     store = TableStore(spark, work or new_work_dir(spark, f"{mtype}-verdicts"))
     return store.publish(f"{mtype}_verdicts", Validation(StagedTables(spark, root), mtype).report(), key=["module"])

@@ -1,11 +1,13 @@
 """The end-to-end import, reruns, restarts and atomic publishing."""
 
 import os
+from collections import Counter
 
 import pytest
 
 from pyspark.sql import functions as F
 
+from modulake.plans import consolidation_jobs, module_jobs
 from modulake.plans import pipeline as P
 from modulake.sources.store import PublishError, TableStore
 from modulake.specs import spec_by_output
@@ -38,6 +40,15 @@ def test_rerun_is_a_no_op_and_restart_matches(spark, small, tmp_path_factory):
     assert _rows(store.read("bible_verses")) == _rows(TableStore(spark, restart_work).read("bible_verses"))
 
 
+def test_single_steps_leave_their_tables(spark, small, tmp_path):
+    verses = P.bible_verses(spark, small, str(tmp_path / "verses"))
+    assert TableStore(spark, str(tmp_path / "verses")).exists("bible_verses") and verses.count() > 0
+    assert Counter(verses.collect()) == Counter(consolidation_jobs.bible_verses(spark, small).collect())
+    status = P.module_attach_status(spark, small, str(tmp_path / "attach"))
+    assert set(status.collect()) == set(module_jobs.module_attach_status(spark, small).collect())
+    assert TableStore(spark, str(tmp_path / "attach")).read("modules_status").count() == status.count() > 0
+
+
 def test_failed_publish_keeps_the_previous_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     ok = spark.createDataFrame([("A", 1), ("A", 2)], "abr string, n int")
