@@ -20,20 +20,16 @@ from modulake.llm.repeated_passages import remove_repeated_passages
 from modulake.sources.store import new_work_dir
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of documents that a verdict keeps; a null id counts as an id."""
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-
-
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _only(docs, judge_quality(docs, spark.read.parquet(f"{root}/labels.parquet")))
+    """Documents that pass the quality rules; rows that share an id, or lack one, stay if one of them passes."""
+    kept = judge_quality(docs, spark.read.parquet(f"{root}/labels.parquet")).where("kept").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs))
+    """The document with the least id of each group of near duplicates, and rows without an id."""
+    others = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("other_id"))
+    return docs.join(others, F.col("doc_id") == F.col("other_id"), "left_anti")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -56,7 +56,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
             pa.array([minhash(s).astype(">u4").tobytes() if len(s) else None for s in sets], pa.binary()),
-        ], names=["doc_id", "n_shingles", "digest", "signature"])
+            batch.column("text_key"),
+        ], names=["doc_id", "n_shingles", "digest", "signature", "text_key"])
 
 
 def _root(parent: dict, x):
@@ -203,17 +204,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document without words, or with a null text, is linked with nothing. An id that occurs more
     than once counts with its greatest shingle set; rows with a null id are left out. Ids are whole numbers.
     """
-    source = texts_of(docs, id_col, text_col).where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("long"))
+    source = texts_of(docs, id_col, text_col, F.xxhash64(text_col).alias("text_key")).where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("long"))
     signed = cut_lineage(
-        source.mapInArrow(_signatures, "doc_id long, n_shingles long, digest binary, signature binary")
-        .groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest", "signature")).alias("s")).select("doc_id", "s.*")
+        source.mapInArrow(_signatures, "doc_id long, n_shingles long, digest binary, signature binary, text_key long")
+        .groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest", "signature", "text_key")).alias("s")).select("doc_id", "s.*")
     )
     first = signed.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
-    first = cut_lineage(first)
+        F.min(F.struct("doc_id", "text_key")).alias("d"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
+    first = cut_lineage(first.select("digest", "d.*", "signature", "n_shingles"))
     groups = coarse_groups(first.select("doc_id", "signature"), percent / 100)
-    members = first.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    members = source.join(members, "doc_id")
+    members = first.select("doc_id", "text_key", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    members = source.join(members, ["doc_id", "text_key"])
     parts = connected_components(_confirmed(members, percent, block_shingles))
     named = first.select("digest", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id"))

@@ -1,7 +1,7 @@
-"""Removal of passages that occurred before, by hashing lines cut at sentence ends.
+"""Removal of passages that occurred before, by hashing lines cut at punctuation.
 
-Each text is cut into units: lines, and within them sentences, so that a passage is also found
-inside longer lines. Units are compared in lower case with single blanks. Over the whole corpus
+Each text is cut into units: lines, and within them clauses, so that a passage is also found
+inside longer lines and where it begins or ends within a sentence. Units are compared in lower case with single blanks. Over the whole corpus
 the first occurrence of a unit (least id, then position) stays and the later ones are repeats.
 A run of repeats is removed if it has at least ``min_words`` words, so common short phrases stay;
 units under five words are too common to tell and go with the repeats around them.
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from modulake.llm.batches import slices, texts_of
 from modulake.sources.store import cut_lineage
 
-UNITS = re.compile(r"[^\n.!?]*(?:[.!?]+(?:\s+|(?=\S)|$)|\n+|$)")
+UNITS = re.compile(r"[^\n.!?,;:]*(?:[.!?,;:]+(?:\s+|(?=\S)|$)|\n+|$)")
 HASHED_WORDS = 5
 MIN_WORDS = 20
 

@@ -90,6 +90,15 @@ def test_near_duplicates_equal_all_pairs(spark, block_shingles):
     assert found[0].n_shingles == 0 and found[3].n_shingles == 1
 
 
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    """An id with two texts counts with the one that has more shingles, wherever its rows lie."""
+    copies = near_copies("s", 1, 4)
+    rows = [(1, copies[0]), (2, "short text of its own"), (2, copies[1]), (2, copies[1]), (3, "short text of its own"), (None, copies[0])]
+    for order in (rows, rows[::-1]):
+        found = near_duplicates(spark.createDataFrame(order, "doc_id long, text string")).collect()
+        assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(1, 1, True), (2, 1, False), (3, 3, True)]
+
+
 def test_fingerprints(spark):
     a, b = made_up_words(3000, 1), made_up_words(3000, 2)
     texts = [" ".join(a), " ".join(a[:2000] + b[:1000]), " ".join(b), None, " ", " ".join(a), "just one"]
@@ -153,7 +162,10 @@ def test_repeated_passages(spark):
     assert [rows[i].text for i in (0, 1, 2, 4)] == ["", *texts[1:3], texts[4]]
     assert rows[3].text == "Other start of the text\nOther end."
     assert [texts[3][s.start : s.end] for s in rows[3].removed] == [passage + "\n"]
-    assert rows[3].kept == "x" and remove_repeated_passages(table(spark, ["a"]).limit(0)).count() == 0
+    clauses = [" ".join(made_up_words(8, i)) for i in range(7)]
+    inner = [f"Own words {i} lead into {', '.join(clauses)} and on to end {i}." for i in (1, 2)]
+    rows = {r.doc_id: r for r in remove_repeated_passages(table(spark, inner)).collect()}
+    assert rows[0].text == inner[0] and rows[1].text == f"Own words 2 lead into {clauses[0]}, {clauses[6]} and on to end 2."
 
 
 def test_mixing(spark):
