@@ -1,10 +1,12 @@
 """Removal of passages that occurred before, by hashing lines cut at punctuation.
 
 Each text is cut into units: lines, and within them clauses, so that a passage is also found
-inside longer lines and where it begins or ends within a sentence. Units are compared in lower case with single blanks. Over the whole corpus
-the first occurrence of a unit (least id, then position) stays and the later ones are repeats.
+inside longer lines and where it begins or ends within a sentence. Units are compared in lower case with single blanks.
+A unit under five words is too common to tell, so it is compared together with the units after it, up to
+five words; such a group starts at every short unit and so matches in any surroundings. Over the whole corpus
+the first occurrence of a unit or group (least id, then position) stays and the later ones are repeats.
 A run of repeats is removed if it has at least ``min_words`` words, so common short phrases stay;
-units under five words are too common to tell and go with the repeats around them.
+fewer than five words between two repeats go with them.
 """
 
 from __future__ import annotations
@@ -19,45 +21,74 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modulake.llm.batches import slices, texts_of
-from modulake.sources.store import cut_lineage
+from modulake.sources.store import new_work_dir
 
-UNITS = re.compile(r"[^\n.!?,;:]*(?:[.!?,;:]+(?:\s+|(?=\S)|$)|\n+|$)")
+UNITS = re.compile(r"[^\n.!?,;:。！？，、；：]*(?:[.!?,;:。！？，、；：]+(?:\s+|(?=\S)|$)|\n+|$)")
+#: Letters of scripts written without blanks (Thai to Burmese, Khmer, kana, Han); two of them count as a word.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 HASHED_WORDS = 5
+#: 96 bits keep chance matches out of any corpus, and most of the disk goes into digests.
+DIGEST_BYTES = 12
 MIN_WORDS = 20
 
 
 def units(text: str) -> Iterator[tuple[int, int, int, str]]:
     """Start, end, number of words and normal form of each unit; together they cover the text."""
+    unspaced = not text.isascii() and UNSPACED.search(text)
     for match in UNITS.finditer(text):
         if match.end() > match.start():
             words = match.group().lower().split()
-            yield match.start(), match.end(), len(words), " ".join(words)
+            normal = " ".join(words)
+            yield match.start(), match.end(), len(words) + (len(UNSPACED.findall(normal)) // 2 if unspaced else 0), normal
+
+
+def compared(found: list[tuple[int, int, int, str]]) -> Iterator[tuple[int, int, str]]:
+    """Start, end and normal form of what is looked up: long units, and groups that start at short ones."""
+    worded = [unit for unit in found if unit[2]]
+    for i, (start, end, n, normal) in enumerate(worded):
+        last = i
+        while n < HASHED_WORDS and last + 1 < len(worded):
+            last += 1
+            end, n, normal = worded[last][1], n + worded[last][2], f"{normal} {worded[last][3]}"
+        if n >= HASHED_WORDS:
+            yield start, end, normal
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         ids, starts, digests = [], [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            for start, _, n, normal in units(text):
-                if n >= HASHED_WORDS:
-                    ids.append(doc_id)
-                    starts.append(start)
-                    digests.append(hashlib.blake2b(normal.encode(), digest_size=16).digest())
+            for start, _, normal in compared(list(units(text))):
+                ids.append(doc_id)
+                starts.append(start)
+                digests.append(hashlib.blake2b(normal.encode(), digest_size=DIGEST_BYTES).digest())
         yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(ids, batch.column("doc_id").type), pa.array(starts, pa.int32())], names=["digest", "doc_id", "start"])
 
 
 def repeated_runs(text: str, repeats: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Spans to remove from a text, given where its repeated units start."""
+    """Spans to remove from a text, given where its repeated units and groups start.
+
+    A group that overlaps its own first occurrence, as in "ha! ha! ha!", is no repeat of it.
+    """
+    found = list(units(text))
+    ends: dict[int, int] = {}
+    first: dict[str, int] = {}
+    for start, end, normal in compared(found):
+        if start not in repeats:
+            first[normal] = end
+        elif first.get(normal, 0) <= start:
+            ends[start] = end
     runs: list[tuple[int, int]] = []
-    begin = end = words = short = 0
-    for start, stop, n, _ in [*units(text), (len(text), len(text), HASHED_WORDS, "")]:
-        if start in repeats and stop > start:
+    begin = end = words = between = repeated_to = 0
+    for start, stop, n, _ in [*found, (len(text), len(text), HASHED_WORDS, "")]:
+        repeated_to = max(repeated_to, ends.get(start, 0))
+        if start < repeated_to:
             if not words:
-                begin, short = start, 0
-            words, end, short = words + n + short, stop, 0
-        elif n < HASHED_WORDS:
-            short += n
-        else:
+                begin, between = start, 0
+            words, end, between = words + n + between, stop, 0
+            continue
+        between += n
+        if between >= HASHED_WORDS:
             if words >= min_words:
                 runs.append((begin, end))
             words = 0
@@ -90,7 +121,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     source = texts_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
     kind = source.schema["doc_id"].dataType.simpleString()
-    found = cut_lineage(source.mapInArrow(_occurrences, f"digest binary, doc_id {kind}, start int"))
+    schema, work = f"digest binary, doc_id {kind}, start int", new_work_dir(docs.sparkSession, "passages")
+    source.mapInArrow(_occurrences, schema).write.parquet(work)  # a third of the size of a checkpoint
+    found = docs.sparkSession.read.schema(schema).parquet(work)
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     repeats = found.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first"))
     starts = repeats.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("start").alias("_starts"))

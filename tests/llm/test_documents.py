@@ -168,6 +168,22 @@ def test_repeated_passages(spark):
     assert rows[0].text == inner[0] and rows[1].text == f"Own words 2 lead into {clauses[0]}, {clauses[6]} and on to end 2."
 
 
+def test_repeated_passages_of_short_lines(spark):
+    """Lists, shouting and scripts without blanks are found in other surroundings; what is only short stays."""
+    items = "".join(f"{a} {b}\n" for a, b in zip(made_up_words(30, 1), made_up_words(30, 2), strict=True))
+    shout = " ".join(f"{w.upper()}!!" for w in made_up_words(60, 3))
+    r = random.Random(5)
+    han = "".join("".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(8)) + "。" for _ in range(12))
+    own = "".join(f"{w}\n" for w in made_up_words(40, 6))
+    sentence = " ".join(made_up_words(25, 7)) + ".\n"
+    texts = [items, shout, han, f"Two words\n{items}Last\n", shout, f"你好。{han}再见。", "ha! " * 50, sentence * 2, sentence + own + sentence]
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(3)] == texts[:3]
+    assert [rows[i] for i in range(3, 6)] == ["Two words\nLast\n", "", "你好。再见。"]
+    assert rows[6].split() == ["ha!"] * len(rows[6].split()) and 5 <= len(rows[6].split()) < 10
+    assert rows[7] == sentence and rows[8] == own
+
+
 def test_mixing(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("ab").alias("text"), F.when(F.col("id") < 15_000, "big").when(F.col("id") < 19_990, "small").alias("source"))
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0), ("absent", 5.0), (None, 0.0)], "source string, weight double")
