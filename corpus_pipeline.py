@@ -27,8 +27,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates, and rows without an id."""
-    others = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("other_id"))
+    """The document with the least id of each group that is alike from 80 percent up, and rows without an id."""
+    others = near_duplicates(docs, percent=80).where("NOT kept").select(F.col("doc_id").alias("other_id"))
     return docs.join(others, F.col("doc_id") == F.col("other_id"), "left_anti")
 
 

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import first_of_near_duplicates
 from modulake.llm.fingerprints import fingerprint, fingerprint_likeness, fingerprints
 from modulake.llm.languages import fit_languages, identify_languages
 from modulake.llm.mixing import mix_sources, poisson_count
@@ -99,6 +100,14 @@ def test_near_duplicates_with_repeated_and_null_ids(spark):
         assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(1, 1, True), (2, 1, False), (3, 3, True)]
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    words = made_up_words(150, 8)
+    copy = [f"new{i}" if i in (20, 60, 100) else w for i, w in enumerate(words)]
+    texts = [" ".join(words), " ".join(copy), " ".join(made_up_words(150, 9))]
+    assert 0.8 < jaccard(*text_shingles(pa.array(texts[:2]))) < 0.85
+    assert sorted(r.doc_id for r in first_of_near_duplicates(spark, table(spark, texts), "").collect()) == [0, 2]
+
+
 def test_fingerprints(spark):
     a, b = made_up_words(3000, 1), made_up_words(3000, 2)
     texts = [" ".join(a), " ".join(a[:2000] + b[:1000]), " ".join(b), None, " ", " ".join(a), "just one"]
