@@ -67,14 +67,21 @@ def _root(parent: dict, x):
 
 
 def _meet_neighbours(least_equal: int):
-    """Edges between classes that stand close together in one partition of an order."""
+    """Edges (u, v) between classes that stand close together in one partition of an order.
+
+    The first and last rows of the partition follow with a null v, to be compared across its borders.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict = {}
         ids: list = []
         rows = np.zeros((0, ORDERS * DEPTH), np.uint8)
         orders = np.zeros(0, np.int32)
+        first: list = []
+        last: list = []
         for batch in batches:
+            first += batch.slice(0, NEIGHBOURS - len(first)).to_pylist()
+            last = [*last, *batch.slice(max(0, batch.num_rows - NEIGHBOURS)).to_pylist()][-NEIGHBOURS:]
             ids += batch.column("doc_id").to_pylist()
             orders = np.concatenate((orders, batch.column("tree").to_numpy(zero_copy_only=False)))
             new = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, ORDERS * DEPTH, 4)[:, :, 3]
@@ -86,24 +93,29 @@ def _meet_neighbours(least_equal: int):
                     if a != b:
                         parent[max(a, b)] = min(a, b)
             ids, rows, orders = ids[-NEIGHBOURS:], rows[-NEIGHBOURS:], orders[-NEIGHBOURS:]
-        found = [(x, r) for x in list(parent) if (r := _root(parent, x)) != x]
+        found = [(x, r, None, None) for x in list(parent) if (r := _root(parent, x)) != x]
+        border = {(x["tree"], x["doc_id"]): x["signature"] for x in first + last}
+        found += [(doc_id, None, tree, signature) for (tree, doc_id), signature in border.items()]
         for at in range(0, len(found), 100_000):
-            part = found[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in part], pa.int64()), pa.array([x[1] for x in part], pa.int64())], names=["u", "v"])
+            columns = zip(*found[at : at + 100_000], strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)], names=["u", "v", "tree", "signature"])
 
     return run
 
 
 def coarse_groups(classes: DataFrame, similarity: float) -> DataFrame:
-    """Classes that the forest puts together, as node and component."""
+    """Classes that the forest puts together, as node and component, however the orders are cut into partitions."""
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    least_equal = int((similarity - MARGIN) * ORDERS * DEPTH)
-    trees = classes.select(
-        "doc_id", "signature",
-        F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.substring("signature", 4 * DEPTH * t + 1, 4 * DEPTH).alias("label")) for t in range(ORDERS)])).alias("o"),
-    ).select("o.tree", "o.label", "doc_id", "signature")
+    meet = _meet_neighbours(int((similarity - MARGIN) * ORDERS * DEPTH))
+    label = F.expr(f"substring(signature, {4 * DEPTH} * tree + 1, {4 * DEPTH})").alias("label")
+    edges = "u long, v long, tree int, signature binary"
+    trees = classes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree")).select("tree", label, "doc_id", "signature")
     ordered = trees.repartitionByRange(parts, "tree", "label", "doc_id").sortWithinPartitions("tree", "label", "doc_id")
-    return connected_components(ordered.select("tree", "doc_id", "signature").mapInArrow(_meet_neighbours(least_equal), "u long, v long"))
+    within = cut_lineage(ordered.select("tree", "doc_id", "signature").mapInArrow(meet, edges))
+    # A few rows per partition: neighbours on both sides of a border stand as close among these as in the whole order.
+    borders = within.where("v IS NULL").select("tree", label, F.col("u").alias("doc_id"), "signature").repartition(1).sortWithinPartitions("tree", "label", "doc_id")
+    across = borders.select("tree", "doc_id", "signature").mapInArrow(meet, edges)
+    return connected_components(within.unionByName(across).where("v IS NOT NULL").select("u", "v"))
 
 
 def link_sets(ids: list[int], sets: list[np.ndarray], percent: int, asking: np.ndarray | None = None) -> list[tuple[int, int, int]]:

@@ -91,6 +91,18 @@ def test_near_duplicates_equal_all_pairs(spark, block_shingles):
     assert found[0].n_shingles == 0 and found[3].n_shingles == 1
 
 
+def test_near_duplicates_in_many_partitions(spark):
+    """Few texts over many partitions, so that neighbours in an order mostly lie in different ones."""
+    texts = [*near_copies("t", 3, 5), *near_copies("u", 3, 6), *near_copies("v", 2, 7)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        found = {r.doc_id: r.component_id for r in near_duplicates(table(spark, texts)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [found[i] for i in range(len(texts))] == expected_components(texts) == [0] * 4 + [4] * 4 + [8] * 3
+
+
 def test_near_duplicates_with_repeated_and_null_ids(spark):
     """An id with two texts counts with the one that has more shingles, wherever its rows lie."""
     copies = near_copies("s", 1, 4)
