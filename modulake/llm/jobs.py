@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of corpus tables: each takes (spark, root) and returns a DataFrame.
 
-``root`` holds ``documents.parquet`` (doc_id, text, lang, source) and ``labels.parquet`` (doc_id,
-quality). Vocabulary files are looked up in the folder that the variable TOKENIZER_DIR names.
+``root`` holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id,
+quality, toxic), ``pages.parquet`` (page_id, url, html) and ``benchmark.parquet`` (item_id, text). Vocabulary files are looked up in the folder that the variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modulake.llm.filter_audit import audit_filters
 from modulake.llm.languages import fit_languages, identify_languages
 from modulake.llm.mixing import mix_sources
 from modulake.llm.near_duplicates import near_duplicates
+from modulake.llm.page_text import main_texts
 from modulake.llm.piece_bpe import encode_documents
 from modulake.llm.quality_rules import judge_quality
+from modulake.llm.ranked_search import search
 from modulake.llm.repeated_passages import remove_repeated_passages
 from modulake.llm.token_counts import count_section_tokens
 
@@ -65,3 +68,18 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The corpus with small sources repeated and large ones thinned, in random order."""
     return mix_sources(_documents(spark, root))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    return main_texts(spark.read.parquet(f"{root}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return audit_filters(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
