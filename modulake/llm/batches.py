@@ -15,6 +15,14 @@ from modulake.session import ship_package
 SLICE_BYTES = 4 << 20
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front as long as the table has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: Column) -> DataFrame:
     """The id, the text (empty where null) and the columns in ``more`` of each row, and nothing else."""
     ship_package(docs.sparkSession)

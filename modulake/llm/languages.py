@@ -1,6 +1,6 @@
 """Language identification by the nearest of several centroids per language.
 
-A text becomes a vector of hashed letter n-grams (one to three bytes within lower-cased words),
+A text becomes a vector of hashed letter n-grams (two and three bytes of lower-cased words and the blanks around them),
 weighted by TF-IDF and normalised. Labelled texts of each language are clustered on the sphere
 into a few centroids. A text gets the language of the centroid with the greatest cosine; one
 that is far from all of them is marked as rejected.
@@ -46,14 +46,13 @@ _LETTERS = _letters()
 def ngram_counts(text: bytes) -> np.ndarray:
     """Counts of the hashed n-grams of a whole text."""
     counts = np.zeros(FEATURES, np.float32)
-    for at in range(0, len(text), _PIECE):
-        b = _LETTERS[np.frombuffer(text[max(0, at - 2) : at + _PIECE], np.uint8)].astype(np.uint32)
-        if len(b) < 3:
-            b = np.concatenate((b, np.full(3 - len(b), 32, np.uint32)))
-        b = b[1:][(b[1:] != 32) | (b[:-1] != 32)] if len(b) > 3 else b
-        two = b[:-1] * 256 + b[1:]
-        three = (two[:-1] * np.uint32(2654435761) + b[2:] * np.uint32(40503)) >> np.uint32(16)
-        counts += np.bincount(_BUCKETS[two], minlength=FEATURES)
+    b = np.concatenate(([32], _LETTERS[np.frombuffer(text, np.uint8)], [32]))
+    b = b[np.concatenate(([True], (b[1:] != 32) | (b[:-1] != 32)))]  # one blank between words
+    for at in range(0, len(b), _PIECE):
+        part = b[at : at + _PIECE + 2].astype(np.uint32)
+        two = part[:-1] * 256 + part[1:]
+        three = (two[:-1] * np.uint32(2654435761) + part[2:] * np.uint32(40503)) >> np.uint32(16)
+        counts += np.bincount(_BUCKETS[two[:_PIECE]], minlength=FEATURES)
         counts += np.bincount(_BUCKETS[three], minlength=FEATURES)
     return counts
 
@@ -95,12 +94,12 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                   sample_per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """Centroids of each language: lang, centroid (array<float>), usual (median cosine of its sample).
 
-    Fits on about ``sample_per_language`` texts per language, picked by a hash of the id. Rows
+    Fits on about ``sample_per_language`` texts per language, picked by a hash of id and text. Rows
     without a language, or without a letter in the text, are not used.
     """
     rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL")
     share = cut_lineage(rows.groupBy("lang").agg((F.lit(1e6 * sample_per_language) / F.count("*")).alias("share")))
-    sample = rows.where(F.col("text").rlike(r"\p{L}")).join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1_000_000)) < F.col("share"))
+    sample = rows.where(F.col("text").rlike(r"\p{L}")).join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("doc_id", "text", F.lit(17)), F.lit(1_000_000)) < F.col("share"))
     sample = cut_lineage(sample.select("lang", "text"))
     known = sample.select("text").mapInArrow(_document_frequency, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     held = np.zeros(FEATURES + 1)

@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are chosen under a limit on falsely rejected good documents.
 
 Counts of words, symbols, repeated lines and repeated passages give each document a few ratios.
-Every ratio has a fixed list of possible cutoffs. On documents labelled good, the strictest
-cutoff is taken for which an exact binomial bound says that the rule rejects at most its share
-of good documents, in each stratum on its own. The bound holds for all strata, rules and cutoffs
-at once (Bonferroni). All of it is made of built-in Spark expressions.
+The ratios have cutoffs at fixed levels, from loose to strict. In each stratum the levels are tested
+in that order on documents labelled good: a level holds if an exact binomial bound says that all
+rules together reject at most the allowed share of good documents, and the first that doesn't hold
+ends the tests. In such a fixed sequence every test may use the full risk, so only the number of
+strata needs a correction (Bonferroni). All of it is made of built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from modulake.sources.store import cut_lineage
 GAP = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 WINDOW = 5
-#: Ratio of each rule (a document over the cutoff is rejected) and its possible cutoffs, strictest first.
+#: Ratio of each rule (a document over the cutoff is rejected) and its cutoff at each level, loosest first.
 RULES: dict[str, tuple[str, tuple[float, ...]]] = {
-    "symbols": ("n_symbols / word_chars", (0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5)),
-    "repeated_lines": ("n_dup_lines / n_words", (0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5)),
-    "repeated_words": ("n_repeat_words / n_words", (0.02, 0.05, 0.08, 0.1, 0.12, 0.15, 0.18)),
-    "word_length": ("word_chars / n_words", (7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0, 50.0)),
+    "symbols": ("n_symbols / word_chars", (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05)),
+    "repeated_lines": ("n_dup_lines / n_words", (0.5, 0.3, 0.2, 0.1, 0.05, 0.03, 0.02, 0.015)),
+    "repeated_words": ("n_repeat_words / n_words", (0.2, 0.2, 0.2, 0.19, 0.19, 0.18, 0.18, 0.17)),
+    "word_length": ("word_chars / n_words", (50.0, 30.0, 20.0, 15.0, 12.0, 10.0, 9.0, 8.0)),
 }
+LEVELS = 8
 #: Strata are few; their cutoffs are broadcast up to this many rows and joined by shuffle beyond.
 BROADCAST_STRATA = 10_000
 
@@ -81,19 +83,27 @@ def allowed_rejections(n: Column, rate: float, risk: float | Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.floor(n * rate)), start, step, lambda s: s["k"])
 
 
+def _over(cutoffs: list[str | float]) -> Column:
+    """Whether a document is over the cutoff of any rule; a cutoff that is null rejects nothing."""
+    failed = F.lit(False)
+    for (ratio, _), cutoff in zip(RULES.values(), cutoffs, strict=True):
+        failed = failed | F.coalesce(F.expr(f"{ratio} > {cutoff}"), F.lit(False))
+    return failed
+
+
 def rule_cutoffs(counts: DataFrame, good: DataFrame, max_false_rejection: float = 0.02, risk: float = 0.05) -> DataFrame:
-    """One row per stratum with a cutoff for each rule, or null where none is proven safe.
+    """One row per stratum with a cutoff for each rule, all null where no level is proven safe.
 
     ``good`` holds the doc_id of documents labelled good. All rules together falsely reject at most
     ``max_false_rejection`` of a stratum's good documents, in all strata at once but for ``risk``.
     """
     held = counts.where(~base_failed()).join(good.select("doc_id").distinct(), "doc_id", "left_semi")
-    tests = [(name, f"{name}_{j}", ratio, cut) for name, (ratio, cuts) in RULES.items() for j, cut in enumerate(cuts)]
-    per = held.groupBy("stratum").agg(F.count("*").alias("n"), *[F.count_if(F.expr(f"{ratio} > {cut}")).alias(column) for _, column, ratio, cut in tests])
+    per = held.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*[F.count_if(_over([cuts[level] for _, cuts in RULES.values()])) for level in range(LEVELS)]).alias("rejected"))
     strata = counts.select("stratum").distinct().agg(F.count("*").alias("strata"))
-    per = per.crossJoin(F.broadcast(strata)).withColumn("allowed", allowed_rejections(F.col("n"), max_false_rejection / len(RULES), risk / (len(tests) * (F.col("strata") + 1))))
-    return per.select("stratum", *[
-        F.coalesce(*[F.when(F.col(column) <= F.col("allowed"), F.lit(cut)) for n, column, _, cut in tests if n == name]).alias(f"max_{name}") for name in RULES])
+    per = per.crossJoin(F.broadcast(strata)).withColumn("allowed", allowed_rejections(F.col("n"), max_false_rejection, risk / F.col("strata")))
+    held_levels = F.aggregate("rejected", F.lit(0), lambda level, k: level + (k <= F.col("allowed")).cast("int"))
+    # Stricter levels reject no fewer documents, so the levels that hold are the first ones.
+    return per.select("stratum", *[F.get(F.array(*map(F.lit, cuts)), held_levels - 1).alias(f"max_{name}") for name, (_, cuts) in RULES.items()])
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
@@ -108,8 +118,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     if cutoffs.count() <= BROADCAST_STRATA:
         cutoffs = F.broadcast(cutoffs)
     judged = counts.join(cutoffs.withColumnRenamed("stratum", "own"), F.col("stratum").eqNullSafe(F.col("own")), "left").withColumn("base_failed", base_failed())
-    over = [F.coalesce(F.expr(f"{ratio} > max_{name}"), F.lit(False)) for name, (ratio, _) in RULES.items()]
-    failed = over[0]
-    for rule in over[1:]:
-        failed = failed | rule
-    return judged.select(*counts.columns, "base_failed", (~F.col("base_failed") & ~F.when(F.col("base_failed"), True).otherwise(failed)).alias("kept"))
+    over = _over([f"max_{name}" for name in RULES])
+    return judged.select(*counts.columns, "base_failed", (~F.col("base_failed") & ~F.when(F.col("base_failed"), True).otherwise(over)).alias("kept"))

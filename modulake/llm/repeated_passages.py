@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modulake.llm.batches import slices, texts_of
+from modulake.llm.batches import slices, texts_of, unused
 from modulake.sources.store import new_work_dir
 
 UNITS = re.compile(r"[^\n.!?,;:。！？，、；：]*(?:[.!?,;:。！？，、；：]+(?:\s+|(?=\S)|$)|\n+|$)")
@@ -126,9 +126,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = docs.sparkSession.read.schema(schema).parquet(work)
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     repeats = found.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first"))
-    starts = repeats.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("start").alias("_starts"))
     rows = docs.drop("removed").withColumn(text_col, F.coalesce(text_col, F.lit("")))
-    columns = rows.columns
+    columns, own_id, own_starts = rows.columns, unused(rows, "cut_id"), unused(rows, "cut_starts")
+    starts = repeats.groupBy(F.col("doc_id").alias(own_id)).agg(F.collect_list("start").alias(own_starts))
     out = T.StructType([*rows.schema.fields, T.StructField("removed", T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])))])
     cut = _cut(min_words, [c.lower() for c in columns].index(text_col.lower()))
-    return rows.join(starts, F.col(id_col) == F.col("_id"), "left").select(*columns, "_starts").mapInArrow(cut, out)
+    return rows.join(starts, F.col(id_col) == F.col(own_id), "left").select(*columns, own_starts).mapInArrow(cut, out)

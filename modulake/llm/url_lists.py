@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modulake.sources.store import cut_lineage
+
+#: Lists of up to this many intervals are broadcast; captures meet longer ones by shuffle.
+BROADCAST_INTERVALS = 200_000
+
 
 def page_key(url: Column) -> Column:
     """Host and path of a URL in one form: host in lower case, without scheme, user, port, query, fragment and closing slashes."""
@@ -37,16 +42,18 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
 
     A domain entry covers its subdomains; an entry with a path covers that page. Returns one row per
     input row: page_id, url, fetched_at, blocked, and the most specific entry that blocks it
-    (list_name, matched, valid_from; null if none). A capture without a URL or time is not blocked. Rows that share
-    an id share the strictest verdict.
+    (list_name, matched, valid_from; null if none). A capture without a URL or time is not blocked. The verdict
+    depends on URL and time only, so a page that was fetched several times has one for each time.
     """
     rows = captures.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(time_col).alias("fetched_at"))
-    page = rows.where("url IS NOT NULL AND fetched_at IS NOT NULL").select("page_id", "fetched_at", page_key(F.col("url")).alias("page"))
+    fetched = rows.where("url IS NOT NULL AND fetched_at IS NOT NULL").select("url", "fetched_at", page_key(F.col("url")).alias("page"))
     labels = F.split(F.substring_index("page", "/", 1), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, -i, i), "."))
-    keys = page.select("page_id", "fetched_at", F.explode(F.array_distinct(F.concat(domains, F.array("page")))).alias("key"))
-    spans = valid_intervals(entries)
+    keys = fetched.select("url", "fetched_at", F.explode(F.array_distinct(F.concat(domains, F.array("page")))).alias("key"))
+    spans = cut_lineage(valid_intervals(entries))
+    if spans.count() <= BROADCAST_INTERVALS:
+        spans = F.broadcast(spans)
     hits = keys.join(spans, "key").where("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
-    best = hits.groupBy(F.col("page_id").alias("hit_id")).agg(F.max(F.struct(F.length("key").alias("size"), "key", "list_name", "valid_from")).alias("hit"))
-    return rows.join(best, F.col("page_id").eqNullSafe(F.col("hit_id")), "left").select(
+    best = hits.groupBy(F.col("url").alias("hit_url"), F.col("fetched_at").alias("hit_at")).agg(F.max(F.struct(F.length("key").alias("size"), "key", "list_name", "valid_from")).alias("hit"))
+    return rows.join(best, (F.col("url") == F.col("hit_url")) & (F.col("fetched_at") == F.col("hit_at")), "left").select(
         "page_id", "url", "fetched_at", F.col("hit").isNotNull().alias("blocked"), "hit.list_name", F.col("hit.key").alias("matched"), "hit.valid_from")

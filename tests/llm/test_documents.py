@@ -11,13 +11,13 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from corpus_pipeline import first_of_near_duplicates
+from corpus_pipeline import STAGES, first_of_near_duplicates
 from modulake.llm.fingerprints import fingerprint, fingerprint_likeness, fingerprints
-from modulake.llm.languages import fit_languages, identify_languages
+from modulake.llm.languages import UNKNOWN, _vectors, fit_languages, identify_languages, ngram_counts
 from modulake.llm.mixing import mix_sources, poisson_count
 from modulake.llm.near_duplicates import near_duplicates
 from modulake.llm.piece_bpe import encode_documents
-from modulake.llm.quality_rules import allowed_rejections, judge_quality, text_counts
+from modulake.llm.quality_rules import allowed_rejections, judge_quality, rule_cutoffs, text_counts
 from modulake.llm.repeated_passages import remove_repeated_passages
 from modulake.llm.shingles import PIECE, jaccard, text_shingles, word_hashes
 from modulake.llm.token_counts import count_section_tokens
@@ -120,6 +120,26 @@ def test_pipeline_drops_copies_from_80_percent(spark):
     assert sorted(r.doc_id for r in first_of_near_duplicates(spark, table(spark, texts), "").collect()) == [0, 2]
 
 
+def test_pipeline_with_repeated_ids_and_clashing_names(spark, tmp_path):
+    """No text of its own is lost, one of each copy stays, and extra columns may have any name."""
+    words = [" ".join(made_up_words(60, i, "abcdefghijkl")) for i in range(6)]
+    near = words[0].rsplit(" ", 1)[0]
+    rows = [(1, words[0]), (2, near), (2, words[1]), (3, words[2]), (3, words[2]), (None, words[3]), (None, words[3]), (None, words[4]), (None, near), (4, words[5]), (4, "few words"), (5, None)]
+    names = ["_id", "other_id", "kept_id", "row_key", "shared_id", "cut_id", "component", "digest", "stratum", "kept", "label"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' AS lang", "'s' AS source", "0L AS n_chars", *[f"7 AS {n}" for n in names])
+    spark.createDataFrame([(1, 1, 0), (2, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [(1, words[0]), (2, words[1]), (3, words[2]), (4, words[5]), (None, words[3]), (None, words[4])]
+    for name, stage in STAGES[:3]:
+        now = stage(spark, docs, str(tmp_path))
+        assert now.columns == docs.columns
+        now.write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(kept, key=str)
+    for name, stage in STAGES[3:]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.columns == ["doc_id", "ids"]
+
+
 def test_fingerprints(spark):
     a, b = made_up_words(3000, 1), made_up_words(3000, 2)
     texts = [" ".join(a), " ".join(a[:2000] + b[:1000]), " ".join(b), None, " ", " ".join(a), "just one"]
@@ -166,6 +186,8 @@ def test_quality_counts_and_verdicts(spark):
     assert all(verdict[i] for i in range(first, first + 900)) and not verdict[0] and not verdict[6]
     nothing = {r.doc_id: r.kept for r in judge_quality(docs, labels.limit(0)).collect()}
     assert all(nothing[i] for i in range(first, len(texts)))
+    few = spark.createDataFrame([(i, 1) for i in range(first, first + 100)], "doc_id long, quality int")
+    assert all(r.kept for r in judge_quality(docs, few).collect() if r.doc_id >= first) and not any(verdict[i] for i in range(first + 900, len(texts)))
     proven = spark.range(1).select(allowed_rejections(F.lit(3000), 0.02, 0.001).alias("k"), allowed_rejections(F.lit(100), 0.02, 0.001).alias("none")).first()
     p, total = 0.98**3000, 0.0
     for k in range(3000):
@@ -176,6 +198,18 @@ def test_quality_counts_and_verdicts(spark):
     assert (proven.k, proven.none) == (k - 1, -1)
 
 
+def test_quality_limit_on_false_rejection(spark):
+    """In many made-up strata whose good documents exceed the cutoffs at known rates, the limit is rarely broken."""
+    r, limit = random.Random(11), 0.05
+    shares = [[r.random() * 0.12 for _ in range(400)] for _ in range(60)]
+    draws = [(s, i, r.choice([0.04, 0.04, 0.04, 0.04, 0.04, 0.04, 0.04, 0.04, 0.12, 0.17, 0.22, 0.27, 0.35, 0.45, 0.04, 0.04, 0.04, 0.04, 0.04, 0.04]) if share < 0.06 else 0.01) for s, own in enumerate(shares) for i, share in enumerate(own)]
+    counts = spark.createDataFrame([(s * 1000 + i, str(s), 1000, 1000, int(1000 * x), 0, 0) for s, i, x in draws], "doc_id long, stratum string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    cutoffs = {c.stratum: c.max_symbols for c in rule_cutoffs(counts, counts, max_false_rejection=limit).collect()}
+    true_rate = lambda cut: 0.5 * sum(x > cut for x in (0.12, 0.17, 0.22, 0.27, 0.35, 0.45)) / 20
+    assert all(c is not None for c in cutoffs.values()) and len(set(cutoffs.values())) > 1
+    assert sum(true_rate(c) > limit for c in cutoffs.values()) <= 1
+
+
 def test_repeated_passages(spark):
     passage = "This passage of made up text is long enough to count. It stands in two documents, with some words around it. A third sentence makes it longer still."
     texts = [None, f"First one. {passage} And an end of its own here.", "Nothing is shared by this one here.", f"Other start of the text\n{passage}\nOther end.", "And an end of its own here."]
@@ -229,6 +263,24 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(table(spark, ["abc"]), model.limit(0)).collect()} == {"und"}
 
 
+def test_languages_equal_plain_nearest_centroid(spark):
+    """N-grams by Python slices, and the greatest cosine over all centroids one by one."""
+    text = "Ab, cd é "
+    plain = b" ab cd " + "é".encode() + b" "
+    assert ngram_counts(text.encode()).sum() == 2 * len(plain) - 3 and ngram_counts(b"x").sum() == 3
+    assert (ngram_counts(("ab " * 600_000).encode()) == ngram_counts(b"ab ") + 599_999 * (ngram_counts(b"ab ab ") - ngram_counts(b"ab "))).all()
+    texts = [" ".join(made_up_words(30, i, "abcdeé" if i % 2 else "dexyzmno")) for i in range(40)]
+    model = fit_languages(table(spark, texts[1:30:2], "aa").unionByName(table(spark, texts[:30:2], "bb")))
+    rows = model.collect()
+    for r in identify_languages(table(spark, [*texts, None]), model).collect():
+        if r.doc_id == 40:
+            assert (r.lang_pred, r.score) == (UNKNOWN, 0)
+            continue
+        own = _vectors([texts[r.doc_id]], np.array(rows[0].weights, np.float32))[0]
+        best = max((sum(a * b for a, b in zip(own.tolist(), c.centroid, strict=True)), c.lang) for c in rows)
+        assert best[1] == r.lang_pred and abs(best[0] - r.score) < 1e-4
+
+
 def test_section_tokens(spark):
     rows = {r.doc_id: r for r in count_section_tokens(table(spark, [*ODD, "one two\nthree"]), RANKS).collect()}
     assert rows[0].n_tokens == 0 and rows[0].sections == []

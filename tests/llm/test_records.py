@@ -40,3 +40,11 @@ def test_url_lists_as_of_fetch(spark):
     rows = filter_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"), spark.createDataFrame(entries, "list_name string, pattern string, changed_at timestamp, added boolean")).collect()
     assert len(rows) == len(captures) and {r.page_id for r in rows if r.blocked} == {2, 4, 5}
     assert next(r for r in rows if r.page_id == 5).matched == "ok.example.com/x"
+
+
+def test_verdicts_of_a_page_fetched_twice(spark):
+    """A page has one verdict for each time it was fetched, also where rows repeat or ids are missing."""
+    url, entries = "http://a.example.com/x", [("bad", "a.example.com", datetime(2024, 1, 5), True)]
+    captures = [(i, url, datetime(2024, 1, day)) for i in (1, 1, None) for day in (2, 9)]
+    rows = filter_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"), spark.createDataFrame(entries, "list_name string, pattern string, changed_at timestamp, added boolean")).collect()
+    assert len(rows) == 6 and all(r.blocked == (r.fetched_at.day == 9) for r in rows)
