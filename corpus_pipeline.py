@@ -17,24 +17,38 @@ from modulake.llm.near_duplicates import near_duplicates
 from modulake.llm.piece_bpe import encode_documents
 from modulake.llm.quality_rules import judge_quality
 from modulake.llm.repeated_passages import remove_repeated_passages
+from modulake.llm.row_keys import MADE_KEYS, with_row_keys
 from modulake.sources.store import new_work_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules; rows that share an id, or lack one, stay if one of them passes."""
-    kept = judge_quality(docs, spark.read.parquet(f"{root}/labels.parquet")).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """Documents that pass the quality rules, each row judged on its own."""
+    keyed = with_row_keys(docs)
+    judged = judge_quality(keyed.rows, spark.read.parquet(f"{root}/labels.parquet"), id_col=keyed.key)
+    kept = judged.where("kept").select(F.col("doc_id").alias(keyed.key))
+    return keyed.rows.join(kept, keyed.key, "left_semi").select(*docs.columns)
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the least id of each group that is alike from 80 percent up, and rows without an id."""
-    others = near_duplicates(docs, percent=80).where("NOT kept").select(F.col("doc_id").alias("other_id"))
-    return docs.join(others, F.col("doc_id") == F.col("other_id"), "left_anti")
+    """One row of each group that is alike from 80 percent up: the one with the least id that no other row has.
+
+    Of rows equal in id and text one stays; of different texts under one id none is lost for the other.
+    """
+    keyed = with_row_keys(docs)
+    others = near_duplicates(keyed.rows, id_col=keyed.key, percent=80).where("NOT kept").select(F.col("doc_id").alias(keyed.key))
+    rows = keyed.rows.join(others, keyed.key, "left_anti")
+    if keyed.made:
+        made = F.col(keyed.key) >= MADE_KEYS
+        rows = rows.where(~made).unionByName(rows.where(made).dropDuplicates([keyed.key]))
+    return rows.select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages that an earlier one has; n_chars follows the new text."""
-    cut = remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    keyed = with_row_keys(docs)
+    cut = remove_repeated_passages(keyed.rows, id_col=keyed.key)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
 
 
