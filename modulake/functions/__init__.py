@@ -3,6 +3,7 @@
 from modulake.functions.text import (
     MODULE_TYPES,
     abr_of,
+    has_bible_name,
     is_bible_module,
     is_dictionary_module,
     strip_bom,
@@ -13,6 +14,7 @@ from modulake.functions.text import (
 __all__ = [
     "MODULE_TYPES",
     "abr_of",
+    "has_bible_name",
     "is_bible_module",
     "is_dictionary_module",
     "strip_bom",

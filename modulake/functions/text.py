@@ -71,6 +71,11 @@ def is_bible_module(module: Column | str) -> Column:
     return ~_col(module).contains(".")
 
 
+def has_bible_name(module: Column | str) -> Column:
+    """Names without a '.', and those that spell their type out: 'A', 'A.bible' and 'A.x.bible'."""
+    return is_bible_module(module) | _col(module).endswith(".bible")
+
+
 def is_dictionary_module(module: Column | str) -> Column:
     """Dictionary modules end with '.dictionary'."""
     return _col(module).endswith(".dictionary")

@@ -21,11 +21,6 @@ def table_catalog(schema_columns: DataFrame) -> DataFrame:
     return schema_columns.groupBy("module", "table_name").agg(F.collect_set("column_name").alias("columns"))
 
 
-def modules_of_type(schema_columns: DataFrame, mtype: str) -> DataFrame:
-    """Distinct modules of one type that the catalog lists."""
-    return schema_columns.where(module_type_filter(mtype)).select("module").distinct()
-
-
 def spec_presence(catalog: DataFrame, spec: TableSpec, modules: DataFrame) -> DataFrame:
     """(module, columns) for the given modules that declare the spec's table."""
     return (

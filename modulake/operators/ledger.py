@@ -40,6 +40,20 @@ def fold_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
+#: An attempt as kept with its archive.
+TRY = "struct<attempt_no:int,attempt_id:bigint,error:string,started_at:timestamp>"
+
+
+def fold_tries(archives: DataFrame) -> DataFrame:
+    """The download ledger from rows that hold all attempts of an archive in ``tries``, in any order."""
+    failed = F.filter("tries", lambda t: t["error"].isNotNull())
+    downloaded = F.size(failed) < F.size("tries")
+    return archives.select(
+        "version", "abr", downloaded.alias("downloaded"),
+        F.when(~downloaded, F.array_join(F.transform(F.array_sort(failed), lambda t: t["error"]), "")).alias("errors"),
+        F.array_max(F.col("tries.started_at")).alias("last_attempt_at"))
+
+
 def attempt_errors(attempts: DataFrame) -> DataFrame:
     return fold_attempts(attempts).select("version", "abr", "downloaded", "errors", "attempts")
 

@@ -126,33 +126,38 @@ def rejected_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(store: DataFrame) -> DataFrame:
-    return store.select("version", F.try_parse_json("document").alias("v"))
+# Everything up to the next number outside a string, and that number. \\G keeps matches side by side, so no match starts inside a string.
+_NEXT_NUMBER = r'\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def manifest_hosts(store: DataFrame) -> DataFrame:
-    """One row per element of ``$.hosts``: alias, path, priority and weight as text."""
-    h = _parsed(store).select("version", F.explode(_vget(F.col("v"), "$.hosts", "array<variant>")).alias("h"))
-    return h.select("version", *[_text(F.col("h"), n).alias(n) for n in ("alias", "path", "priority", "weight")])
+def numbers_as_text(document: Column) -> Column:
+    """A JSON document with its numbers in quotes, which keeps them as written (1.50, 10.0, 1e2)."""
+    return F.regexp_replace(document, _NEXT_NUMBER, '$1"$2"')
 
 
-def _download_elements(store: DataFrame) -> DataFrame:
-    return _parsed(store).select(
-        "version", F.explode(_vget(F.col("v"), "$.downloads", "array<variant>")).alias("d")
-    )
+def _elements(store: DataFrame, member: str) -> DataFrame:
+    """One row per element of a top-level array: version, e, and t, the element with its numbers as text."""
+    read = lambda document: _vget(F.try_parse_json(document), f"$.{member}", "array<variant>")
+    both = store.select("version", read(F.col("document")).alias("plain"), read(numbers_as_text(F.col("document"))).alias("texts"))
+    return both.select("version", F.explode(F.arrays_zip("plain", "texts")).alias("x")).select("version", F.col("x.plain").alias("e"), F.col("x.texts").alias("t"))
+
+
+def manifest_hosts(store: DataFrame) -> DataFrame:
+    """One row per element of ``$.hosts``: alias, path, priority and weight as text, numbers as written."""
+    return _elements(store, "hosts").select("version", *[_text(F.col("t"), n).alias(n) for n in ("alias", "path", "priority", "weight")])
 
 
 def manifest_downloads(store: DataFrame) -> DataFrame:
-    """One row per element of ``$.downloads`` with the twelve catalog fields."""
-    d = F.col("d")
-    return _download_elements(store).select(
+    """One row per element of ``$.downloads`` with the twelve catalog fields; numbers stay as written."""
+    d, t = F.col("e"), F.col("t")
+    return _elements(store, "downloads").select(
         "version",
-        _text(d, "abr").alias("abr"),
-        *[_text(d, n).alias(n) for n in ("aln", "reg", "des")],
+        _text(t, "abr").alias("abr"),
+        *[_text(t, n).alias(n) for n in ("aln", "reg", "des")],
         _json_text(d, "lds").alias("lds"),
-        *[_text(d, n).alias(n) for n in ("inf", "fil", "upd", "cmt")],
+        *[_text(t, n).alias(n) for n in ("inf", "fil", "upd", "cmt")],
         _flag(d, "def").alias("def"),
-        _text(d, "siz").alias("siz"),
+        _text(t, "siz").alias("siz"),
         _flag(d, "hid").alias("hid"),
     )
 
@@ -160,12 +165,12 @@ def manifest_downloads(store: DataFrame) -> DataFrame:
 def manifest_url_masks(store: DataFrame) -> DataFrame:
     """One row per (download, mask) with its 1-based position; a lone string is one mask and a
     download without masks keeps one row with NULL pos and mask."""
-    d = F.col("d")
+    d, t = F.col("e"), F.col("t")
     url = _field(d, "url")
-    t = _vtype(url)
-    masks = F.when(t.startswith("ARRAY"), _vget(url, "$", "array<variant>")).when(t == "STRING", F.array(url))
-    exploded = _download_elements(store).select(
-        "version", _text(d, "abr").alias("abr"), _text(d, "fil").alias("fil"),
+    kind = _vtype(url)
+    masks = F.when(kind.startswith("ARRAY"), _vget(url, "$", "array<variant>")).when(kind == "STRING", F.array(url))
+    exploded = _elements(store, "downloads").select(
+        "version", _text(t, "abr").alias("abr"), _text(t, "fil").alias("fil"),
         F.posexplode_outer(masks).alias("p", "m"),
     )
     mask = F.when(_vtype(F.col("m")) == "STRING", _vget(F.col("m"), "$", "string"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modulake.functions.text import quote_name, whole_int_sql
-from modulake.operators.catalog import modules_of_type, table_catalog
+from modulake.operators.catalog import table_catalog
 from modulake.sources.staged import StagedTables, module_type_filter
 from modulake.specs import SPECS_BY_TYPE, TableSpec
 
@@ -175,11 +175,11 @@ class Validation:
     """Validation of every module of one type, with each intermediate result exposed.
 
     ``modules`` defaults to the modules of the type that the catalog lists; the import passes
-    its attached modules instead.
+    its attached modules instead. ``of_type`` replaces the rule for the names of the type.
     """
 
     def __init__(self, staged: StagedTables, mtype: str, modules: DataFrame | None = None,
-                 schema_columns: DataFrame | None = None):
+                 schema_columns: DataFrame | None = None, of_type: Column | None = None):
         self.staged = staged
         self.mtype = mtype
         self.specs = SPECS_BY_TYPE[mtype]
@@ -188,8 +188,9 @@ class Validation:
         # Module-level metadata (one row per module table) is reused by every spec branch;
         # caching it keeps it from being re-aggregated per branch. Its size follows the
         # number of modules, not the number of staged rows.
-        self.catalog = table_catalog(sc.where(module_type_filter(mtype))).cache()
-        self.modules = (modules if modules is not None else modules_of_type(sc, mtype)).cache()
+        own = sc.where(of_type if of_type is not None else module_type_filter(mtype))
+        self.catalog = table_catalog(own).cache()
+        self.modules = (modules if modules is not None else own.select("module").distinct()).cache()
         # The catalog rows of the checked modules, joined once; each table's presence list is
         # then a filter on it instead of another join.
         self.checked_catalog = self.catalog.join(self.modules, "module", "left_semi").cache()

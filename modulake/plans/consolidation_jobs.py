@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modulake.functions import abr_of
+from modulake.functions import abr_of, has_bible_name
 from modulake.operators import consolidate as C
 from modulake.operators import reports as R
 from modulake.operators import scripture as S
@@ -148,7 +148,9 @@ def assert_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abr_collision_check(spark: SparkSession, root: str) -> DataFrame:
-    return R.abr_collisions(_bible(spark, root).valid_modules())
+    """abr values that several valid bible modules share, whether or not their names spell the type out."""
+    named = has_bible_name("module")
+    return R.abr_collisions(Validation(StagedTables(spark, root, of_type=named), "bible", of_type=named).valid_modules())
 
 
 def profile_widths(spark: SparkSession, root: str) -> DataFrame:

@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modulake.functions import abr_of, type_suffix
 from modulake.operators import ledger as L
 from modulake.operators import manifest as M
 from modulake.operators import modules as MO
 from modulake.operators.validate import Validation
 from modulake.plans.consolidation_jobs import Consolidation
 from modulake.sources.staged import StagedTables
-from modulake.sources.store import PublishError, TableStore, cut_lineage, new_work_dir, write_snapshot
+from modulake.sources.parts import TableParts
+from modulake.sources.store import PublishError, TableStore, cut_lineage, new_work_dir
 from modulake.specs import SPECS_BY_TYPE
 
 STAGES = ("registry", "downloads", "attach", "validate", "consolidate")
@@ -78,11 +80,14 @@ class ImportRun:
             known = self.store.read("registry_rejects")
             rejects = known.unionByName(rejects.join(known, "fetch_id", "left_anti"))
         self.store.publish("registry_rejects", rejects, key=["fetch_id"])
-        write_snapshot(M.download_catalog(self.store.read("registry")), f"{self.work}/catalog")
+        catalog = M.download_catalog(self.store.read("registry"))
+        self._catalogs(catalog).replace(catalog)
+
+    def _catalogs(self, like: DataFrame) -> TableParts:
+        return TableParts(self.spark, f"{self.work}/catalog", like.schema, "version")
 
     def all_catalogs(self) -> DataFrame:
-        schema = M.download_catalog(self.store.read("registry"), check_key=False).schema
-        return self.spark.read.schema(schema).parquet(f"{self.work}/catalog")
+        return self._catalogs(M.download_catalog(self.store.read("registry"), check_key=False)).read()
 
     def catalog(self) -> DataFrame:
         """The catalog of the chosen version, or of the greatest stored one."""
@@ -160,14 +165,26 @@ class ImportRun:
         for v in self.validations().values():
             r = v.report()
             verdicts = r if verdicts is None else verdicts.unionByName(r)
-        ledger = self.module_ledger()
+        self.record_verdicts(verdicts)
+
+    def record_verdicts(self, verdicts: DataFrame, mtype: str | None = None) -> None:
+        """Set valid and validation_error in the module ledger: of every module, or of those of one type.
+
+        A module without a verdict is not valid. Modules that were checked but are not in the ledger yet enter it as attached.
+        """
         v2 = verdicts.select("module", F.col("valid").alias("v2"), F.col("validation_error").alias("e2"))
-        updated = ledger.join(v2, "module", "left").select(
-            "module", "abr", "mtype", "attached", "attach_error",
-            F.coalesce("v2", F.lit(False)).alias("valid"),
-            F.col("e2").alias("validation_error"),
-        )
-        self.store.publish(MODULE_LEDGER, updated, key=["module"])
+        if not self.store.exists(MODULE_LEDGER):
+            attached = v2.select("module", abr_of("module").alias("abr"), type_suffix("module").alias("mtype"), F.lit(True).alias("attached"),
+                                 F.lit(None).cast("string").alias("attach_error"), F.col("v2").alias("valid"), F.col("e2").alias("validation_error"))
+            self.store.publish(MODULE_LEDGER, attached, key=["module"])
+            return
+        names = ["module", "abr", "mtype", "attached", "attach_error"]
+        new = v2.select("module", abr_of("module").alias("new_abr"), type_suffix("module").alias("new_type"), "v2", "e2", F.lit(True).alias("checked"))
+        ours = F.lit(True) if mtype is None else F.coalesce("mtype", "new_type") == mtype
+        updated = self.module_ledger().join(new, "module", "full").select(
+            "module", F.coalesce("abr", "new_abr").alias("abr"), F.coalesce("mtype", "new_type").alias("mtype"), F.coalesce("attached", "checked").alias("attached"), "attach_error",
+            F.when(ours, F.coalesce("v2", F.lit(False))).otherwise(F.col("valid")).alias("valid"), F.when(ours, F.col("e2")).otherwise(F.col("validation_error")).alias("validation_error"))
+        self.store.publish(MODULE_LEDGER, updated.select(*names, "valid", "validation_error"), key=["module"])
 
     # -- stage 5: consolidation ----------------------------------------------------------
     def stage_consolidate(self) -> None:
@@ -307,15 +324,16 @@ def module_attach_status(spark: SparkSession, root: str, work: str | None = None
 
 
 def _stored_verdicts(spark: SparkSession, root: str, mtype: str, work: str | None) -> DataFrame:
-    store = TableStore(spark, work or new_work_dir(spark, f"{mtype}-verdicts"))
-    return store.publish(f"{mtype}_verdicts", Validation(StagedTables(spark, root), mtype).report(), key=["module"])
+    run = ImportRun(spark, root, work or new_work_dir(spark, f"{mtype}-verdicts"))
+    run.record_verdicts(Validation(run.staged, mtype).report(), mtype)
+    return run.module_ledger().where((F.col("mtype") == mtype) & F.col("attached")).select("module", "valid", "validation_error")
 
 
 def bible_validation(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Check every bible module and store one verdict and report per module."""
+    """Check every attached bible module and record its verdict and report in the module ledger."""
     return _stored_verdicts(spark, root, "bible", work)
 
 
 def dictionary_validation(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Check every dictionary module and store one verdict and report per module."""
+    """Check every attached dictionary module and record its verdict and report in the module ledger."""
     return _stored_verdicts(spark, root, "dictionary", work)

@@ -9,7 +9,8 @@ from modulake.operators import ledger as L
 from modulake.operators import manifest as M
 from modulake.sources.manifests import read_manifest_files
 from modulake.sources.staged import read_table
-from modulake.sources.store import new_work_dir, read_snapshot, write_snapshot
+from modulake.sources.parts import TableParts
+from modulake.sources.store import new_work_dir
 
 
 def _fetches(spark: SparkSession, root: str) -> DataFrame:
@@ -95,14 +96,15 @@ def catalog_version_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_read(spark: SparkSession, root: str, version: int | None = None, store_dir: str | None = None) -> DataFrame:
-    """Write the catalog partitioned by version (replacing only the written versions), then
-    read one version back, or the greatest stored one."""
-    path, store = store_dir or new_work_dir(spark, "catalog"), registry_store(spark, root)
+    """Write the catalog in parts by version, replacing only the written versions, then read one version
+    back, or the greatest stored one."""
+    store = registry_store(spark, root)
     rows = M.download_catalog(store).select("version", "abr", "fil", "urls")
-    write_snapshot(rows, path)
+    catalog = TableParts(spark, store_dir or new_work_dir(spark, "catalog"), rows.schema, "version")
+    catalog.replace(rows)
     if version is None:  # a stored version without downloads is current all the same
         version = M.version_current(store).first()["current_version"]
-    return read_snapshot(spark, path, version, schema=rows.schema).select("version", "abr", "fil", "urls")
+    return catalog.read([version])
 
 
 def attempt_errors(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,9 @@ WITH t AS (
          ('bible', 'books_all', 'sorting_order', NULL), ('bible', 'stories', 'order_if_several', NULL),
          ('bible', 'stories', 'title', NULL), ('dictionary', 'dictionary', 'short_definition', NULL),
          ('dictionary', 'dictionary', 'lexeme', NULL), ('dictionary', 'dictionary', 'transliteration', NULL),
-         ('dictionary', 'dictionary', 'pronunciation', NULL)
+         ('dictionary', 'dictionary', 'pronunciation', NULL),
+         ('dictionary', 'words', 'book_number', NULL), ('dictionary', 'words', 'chapter_number', NULL),
+         ('dictionary', 'words', 'verse_number', NULL)
 )
 SELECT t.module, t.table_name, o.column_name,
        CASE WHEN list_contains(t.cols, o.column_name) THEN o.column_name

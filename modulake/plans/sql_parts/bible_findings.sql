@@ -1,5 +1,5 @@
 b_sc AS (
-  SELECT DISTINCT module, table_name, column_name FROM schema_columns WHERE NOT contains(module, '.')
+  SELECT DISTINCT module, table_name, column_name FROM schema_columns WHERE IS_BIBLE(module)
 ),
 b_mods AS (SELECT DISTINCT module FROM b_sc),
 b_has AS (SELECT module, table_name, list(column_name) AS cols FROM b_sc GROUP BY module, table_name),

@@ -79,8 +79,8 @@ def check_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Optional columns whose source is reported: the optional text and order columns of bible
-# books, books_all and stories, and the optional fields of dictionary entries.
-RESOLVED_TABLES = (("bible", "books"), ("bible", "books_all"), ("bible", "stories"), ("dictionary", "dictionary"))
+# books, books_all and stories, and the optional fields of dictionary entries and words.
+RESOLVED_TABLES = (("bible", "books"), ("bible", "books_all"), ("bible", "stories"), ("dictionary", "dictionary"), ("dictionary", "words"))
 
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -60,11 +60,15 @@ def module_type_filter(mtype: str, module: Column | str = "module") -> Column:
 
 
 class StagedTables:
-    """Lazy handles on the input tables of one folder."""
+    """Lazy handles on the input tables of one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``of_type`` tells which modules rows are taken of; by default those of the type a spec is for.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, of_type: Column | None = None):
         self.spark = spark
         self.root = root
+        self.of_type = of_type
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -85,7 +89,7 @@ class StagedTables:
         (module, table_name, row_no), which spreads a large module over many tasks.
         """
         names = spec.column_names
-        type_ok = module_type_filter(spec.mtype)
+        type_ok = self.of_type if self.of_type is not None else module_type_filter(spec.mtype)
         if spec.source == "cell_rows":
             cells = (
                 self.table("cell_rows")

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -83,6 +84,26 @@ def path_exists(spark: SparkSession, p: str) -> bool:
     return bool(fs.exists(path))
 
 
+def delete_made(spark: SparkSession, p: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    path, fs = _path(spark, p)
+    fs.delete(path, True)
+
+
+def watch_key(ordered: DataFrame, key: list[str]) -> tuple[DataFrame, Observation]:
+    """Look for repeated keys among rows on their way to be written.
+
+    ``ordered`` is range-partitioned and sorted by the key, so equal keys lie side by side in one
+    partition and counting them needs no shuffle. Once the returned rows are written, ``repeated``
+    of the observation is the greatest key that two or more rows share, or None. Keys with a
+    NULL part never collide.
+    """
+    watch, complete = Observation(), reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    counted = ordered.withColumn("_copies", copies)
+    return counted.observe(watch, F.max(F.when(complete & (F.col("_copies") > 1), F.struct(*key))).alias("repeated")).drop("_copies"), watch
+
+
 class TableStore:
     """A folder of published tables. Each publish writes ``<name>/v/<id>`` and then a marker
     ``<name>/_published/<seq>-<id>``; the highest marker is the current table. A publisher first
@@ -115,25 +136,27 @@ class TableStore:
 
     def publish(self, name: str, df: DataFrame, key: list[str] | None = None,
                 sort_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` to a new version, check its key on the written rows, then publish.
+        """Write ``df`` to a new version, check its key on the rows as they are written, then publish.
 
         The rows are range-partitioned and sorted by ``sort_by`` (the key by default) so the
-        files carry tight min/max statistics for that key. On a failed check the new
-        version is left unpublished and :class:`PublishError` is raised.
+        files carry tight min/max statistics for that key. ``df`` is evaluated once: its rows are
+        put aside first, and ranges are drawn from those. On a failed check the new version is
+        left unpublished and :class:`PublishError` is raised.
         """
         vid = uuid.uuid4().hex
-        loc = f"{self.root}/{name}/v/{vid}"
+        loc, aside = f"{self.root}/{name}/v/{vid}", f"{self.root}/{name}/aside/{vid}"
         order = sort_by if sort_by is not None else key
-        out = df
+        out, watch = df, None
         if order:
-            out = df.repartitionByRange(*order).sortWithinPartitions(*order)
-        out.write.mode("errorifexists").parquet(loc)
+            df.write.mode("errorifexists").parquet(aside)
+            out = self.spark.read.schema(df.schema).parquet(aside).repartitionByRange(*order).sortWithinPartitions(*order)
         if key:
-            from modulake.operators.reports import key_violations
-
-            bad = key_violations(self.spark.read.parquet(loc), key).limit(1).collect()
-            if bad:
-                raise PublishError(f"{name}: key {key} is not unique, e.g. {bad[0].asDict()}")
+            out, watch = watch_key(out, key)
+        out.write.mode("errorifexists").parquet(loc)
+        if order:
+            delete_made(self.spark, aside)
+        if watch and watch.get["repeated"] is not None:
+            raise PublishError(f"{name}: key {key} is not unique, e.g. {watch.get['repeated'].asDict()}")
         seq = len(self._markers(name))
         while not create_marker(self.spark, f"{self.root}/{name}/_claims/{seq:012d}"):
             seq += 1
@@ -141,33 +164,6 @@ class TableStore:
         written = self._written.setdefault(name, [])
         written.append(loc)
         for old in written[:-2]:
-            path, fs = _path(self.spark, old)
-            fs.delete(path, True)
+            delete_made(self.spark, old)
             written.remove(old)
         return self.spark.read.parquet(loc)
-
-
-def write_snapshot(df: DataFrame, path: str, partition: str = "version") -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
-def read_snapshot(spark: SparkSession, path: str, version: int | None = None, partition: str = "version",
-                  schema=None) -> DataFrame:
-    """Rows of one version, or of the greatest stored version; the filter prunes partitions.
-
-    With ``schema`` a folder into which no row was ever written reads as an empty table."""
-    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    if version is None:
-        versions = [
-            int(n.split("=", 1)[1]) for n in list_names(spark, path) if n.startswith(f"{partition}=")
-        ]
-        if not versions:
-            return df.limit(0)
-        version = max(versions)
-    return df.where(F.col(partition) == F.lit(version))

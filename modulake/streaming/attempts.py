@@ -1,12 +1,12 @@
 """The download ledger maintained continuously from the attempt log read as a stream.
 
-Each micro-batch is deduplicated against the attempts already logged (copies share their
-``attempt_id``), appended to the attempt log as its own epoch partition, and the ledger rows
-of the (version, abr) keys it touches are recomputed from the log; every other ledger row is
-carried over. Because the ledger is refolded from the log for touched keys, rows may arrive in
-any order and any lateness: the final ledger equals the batch fold of the whole table. The
-query's checkpoint plus the per-epoch partitions make a restart neither lose nor double-count
-attempts.
+The state is one row per (version, abr) with all its attempts, cut into buckets by a hash of that
+key. A micro-batch reads the buckets that it touches, adds the attempts they do not hold yet
+(copies share their ``attempt_id``), and replaces these buckets only; the log of attempts gets the new ones as
+an epoch of its own. The ledger is worked out from the state, so rows may arrive in any order and
+any lateness, and the final ledger equals the batch fold of the whole table. A batch that is
+repeated after a restart starts from the state before it and replaces its own writes, so
+attempts are neither lost nor counted twice.
 """
 
 from __future__ import annotations
@@ -15,43 +15,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modulake.operators.ledger import fold_attempts
-from modulake.sources.store import TableStore
-from modulake.streaming.common import read_earlier_epochs, read_epochs, table_glob, write_epoch
+from modulake.operators.ledger import TRY, fold_tries
+from modulake.sources.parts import TableParts
+from modulake.streaming.common import table_glob, write_epoch
 
-LEDGER = "download_ledger"
+#: Buckets of the state; each holds an equal share of all archives.
+BUCKETS = 64
+KEY = ["version", "abr"]
 
 
 class AttemptLogStream:
     """Stream the attempt log at ``source`` (folder or glob) into ledgers under ``work``."""
 
     def __init__(self, spark: SparkSession, source: str, work: str, schema=None,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, buckets: int = BUCKETS):
         self.spark = spark
         self.source = source
         self.work = work.rstrip("/")
         self.log_path = f"{self.work}/attempt_log"
-        self.store = TableStore(spark, self.work)
+        self.bucket = F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int").alias("bucket")
+        state = f"version int, abr string, tries array<{TRY}>, bucket int"
+        self.state = TableParts(spark, f"{self.work}/attempts_by_archive", spark.createDataFrame([], state).schema, "bucket")
         self.schema = schema
         self.max_files = max_files_per_trigger
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.dropDuplicates(["attempt_id"]).persist()
-        earlier = read_earlier_epochs(self.spark, self.log_path, epoch_id, batch.schema)
-        new = batch if earlier is None else batch.join(earlier.select("attempt_id"), "attempt_id", "left_anti")
+        touched = [r.bucket for r in batch.select(self.bucket).distinct().collect()]
+        old = self.state.read(touched, before=epoch_id)
+        new = batch.join(old.select(F.explode("tries.attempt_id").alias("attempt_id")), "attempt_id", "left_anti")
         write_epoch(new, self.log_path, epoch_id)
+        added = new.select(*KEY, F.array(F.struct("attempt_no", "attempt_id", "error", "started_at")).alias("tries"))
+        merged = old.select(*KEY, "tries").unionByName(added).groupBy(*KEY).agg(F.flatten(F.collect_list("tries")).alias("tries"))
+        self.state.replace(merged.select(*KEY, "tries", self.bucket), epoch_id)
         batch.unpersist()
-        stored = read_epochs(self.spark, self.log_path, batch.schema)
-        log = stored.where(F.col("epoch") <= F.lit(epoch_id)).drop("epoch")
-        touched = stored.where(F.col("epoch") == F.lit(epoch_id)).select(
-            "version", "abr").distinct()
-        fresh = fold_attempts(log.join(touched, ["version", "abr"], "left_semi")).select(
-            "version", "abr", "downloaded", "errors", "last_attempt_at"
-        )
-        if self.store.exists(LEDGER):
-            kept = self.store.read(LEDGER).join(touched, ["version", "abr"], "left_anti")
-            fresh = kept.unionByName(fresh)
-        self.store.publish(LEDGER, fresh, key=["version", "abr"])
 
     def start(self, available_now: bool = True) -> StreamingQuery:
         schema = self.schema or self.spark.read.parquet(self.source).schema
@@ -71,10 +68,8 @@ class AttemptLogStream:
         return self.ledger()
 
     def ledger(self) -> DataFrame:
-        if not self.store.exists(LEDGER):
-            return self.spark.createDataFrame(
-                [], "version int, abr string, downloaded boolean, errors string, last_attempt_at timestamp")
-        return self.store.read(LEDGER)
+        """The download ledger as of the last finished batch."""
+        return fold_tries(self.state.read())
 
 
 def attempt_log_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -171,3 +171,17 @@ def test_manifest_files(spark):
     df = spark.createDataFrame([(i, 4, None, bytearray(f)) for i, f in enumerate(files)], "fetch_id long, expected_version int, fetched_at timestamp, content binary")
     got = read_manifest_files(df).orderBy("fetch_id").collect()
     assert [(r.version, r.parsed, r.document) for r in got] == [(4, True, '{"version":4}')] * 2 + [(None, False, None)] * 6
+
+
+def test_numbers_keep_their_text(spark):
+    """Priorities and sizes come back as written, mirrors are ordered by that text, and strings with numbers stay whole."""
+    doc = (r'{"version": 1, "hosts": [{"alias": "a", "path": "http://a/%s", "priority": 1.50, "weight": -10.0}, {"alias": "b\"5", "path": "x: 7, 8", "priority": 1e2, "weight": "07"},'
+           r' {"alias": "c", "path": "http://c/%s", "priority": 1.5, "weight": null}], "downloads": [{"abr": 10.0, "fil": "f", "siz": 2.50, "lds": {"n": 1}, "url": ["{a}x", "{c}x", 5]}]}')
+    store = spark.createDataFrame([(1, doc)], "version int, document string")
+    assert [tuple(r)[1:] for r in M.manifest_hosts(store).collect()] == [("a", "http://a/%s", "1.50", "-10.0"), ('b"5', "x: 7, 8", "1e2", "07"), ("c", "http://c/%s", "1.5", None)]
+    d = M.manifest_downloads(store).first()
+    assert (d.abr, d.siz, d.lds) == ("10.0", "2.50", '{"n":1}')
+    assert [(r.pos, r.mask) for r in M.manifest_url_masks(store).collect()] == [(1, "{a}x"), (2, "{c}x"), (3, None)]
+    assert M.download_catalog(store).first().urls == ["http://c/x", "http://a/x"]
+    many = '{"version": 1, "hosts": [' + ", ".join('{"alias": "a"}' for _ in range(30_000)) + ', {"weight": 1.0}]}'
+    assert M.manifest_hosts(spark.createDataFrame([(1, many)], "version int, document string")).where("weight = '1.0'").count() == 1

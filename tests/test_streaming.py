@@ -49,6 +49,22 @@ def test_attempt_stream_equals_batch_fold_across_restart(spark, tmp_path):
     assert spark.read.parquet(f"{work}/attempt_log").count() == len(ROWS)
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_archives(spark, tmp_path):
+    """Also if the batch is repeated after a restart, or brings rows that are months late."""
+    schema = STAGED_SCHEMAS["download_attempts"]
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    stream = AttemptLogStream(spark, "", str(tmp_path), schema=frame([]).schema, buckets=16)
+    stream.process_batch(frame(ROWS[1:]), 0)
+    current = lambda: {f.split("bucket=")[1].split("/")[0]: f for f in stream.state.read().inputFiles()}
+    before = current()
+    for _ in range(2):
+        stream.process_batch(frame([ROWS[0], ROWS[1]]), 1)
+    after = current()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(before) > 1 and changed == {str(r.bucket) for r in frame(ROWS[:1]).select(stream.bucket).collect()}
+    assert _rows(stream.ledger()) == _rows(L.download_ledger_update(frame(ROWS)))
+
+
 def test_registry_stream_keeps_earliest_accepted_fetch(spark, tmp_path):
     src, work = str(tmp_path / "fetches"), str(tmp_path / "work")
     os.makedirs(src)

@@ -2,6 +2,8 @@
 
 import pytest
 
+from modulake.plans import consolidation_jobs as CJ
+from modulake.plans import pipeline as PL
 from modulake.plans import validation_jobs as VJ
 from tables import bible_schema, schema, write_tables
 
@@ -148,3 +150,28 @@ def test_optional_tables_get_rows_only_where_declared(spark, case_root):
     assert got == {"BOOKSALL", "BADPRESENT"}
     assert len(VJ.validate_verses(spark, case_root).collect()) == len(
         {r.module for r in VJ.bible_validation(spark, case_root).collect()})
+
+
+def test_optional_columns_of_words_are_resolved(spark, folder):
+    root = write_tables(spark, folder, schema_columns=schema("D.dictionary", "words", "variation", "standard_form", "verse_number") + schema("B", "books", "sorting_order"))
+    assert sorted(tuple(r) for r in VJ.resolve_columns(spark, root).collect()) == [
+        ("B", "books", "sorting_order", "sorting_order"), ("D.dictionary", "words", "book_number", None),
+        ("D.dictionary", "words", "chapter_number", None), ("D.dictionary", "words", "verse_number", "verse_number")]
+
+
+def test_modules_that_spell_out_their_type_can_collide(spark, folder):
+    """A, A.bible and A.x.bible share an abr; an invalid module and other types never count."""
+    named = ("A", "A.bible", "A.x.bible", "B.bible", "B.bible.x", "C", "C.bible")
+    root = write_tables(spark, folder, schema_columns=[r for m in named for r in bible_schema(m, skip=(("verses", None),) if m == "C" else ())],
+                        verse_rows=[("A.x.bible", "1", "1", "1", "t")])
+    assert [tuple(r) for r in CJ.abr_collision_check(spark, root).collect()] == [("A", 3, "A")]
+
+
+def test_verdicts_enter_the_module_ledger(spark, folder):
+    root = write_tables(spark, f"{folder}/in", schema_columns=bible_schema("A") + bible_schema("B", skip=(("verses", None),)) + schema("D.dictionary", "info", "name", "value"))
+    found = PL.bible_validation(spark, root, f"{folder}/work")
+    assert sorted((r.module, r.valid) for r in found.collect()) == [("A", True), ("B", False)]
+    PL.dictionary_validation(spark, root, f"{folder}/work")
+    ledger = PL.ImportRun(spark, root, f"{folder}/work").module_ledger()
+    assert sorted((r.module, r.mtype, r.attached, r.valid, r.validation_error is None) for r in ledger.collect()) == [
+        ("A", "bible", True, True, True), ("B", "bible", True, False, False), ("D.dictionary", "dictionary", True, False, False)]
