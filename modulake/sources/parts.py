@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from modulake.sources.store import create_marker, delete_made, list_names
+from modulake.sources.store import create_marker, delete_made, list_names, matching_paths
 
 
 class TableParts:
@@ -25,25 +25,31 @@ class TableParts:
         self.part = part
         self._made: dict[int, list[int]] = {}
 
-    def _numbers(self, folder: str, prefix: str) -> list[int]:
-        return [int(n.removeprefix(prefix)) for n in list_names(self.spark, folder) if n.startswith(prefix)]
+    def _marked(self, kind: str) -> set[int]:
+        return {int(n) for n in list_names(self.spark, f"{self.root}/{kind}") if n.isdigit()}
+
+    def _writes(self) -> dict[int, set[int]]:
+        """Numbers of the writes that each part has a folder of, finished or not."""
+        found: dict[int, set[int]] = {}
+        for path in matching_paths(self.spark, f"{self.root}/{self.part}=*/write=*"):
+            value, number = (name.split("=")[1] for name in path.split("/")[-2:])
+            found.setdefault(int(value), set()).add(int(number))
+        return found
 
     def _folder(self, value: int, number: int) -> str:
         return f"{self.root}/{self.part}={value}/write={number:012d}"
 
+    def _current(self, before: int | None = None) -> dict[int, int]:
+        done = {n for n in self._marked("_writes") if before is None or n < before}
+        return {value: max(numbers & done) for value, numbers in sorted(self._writes().items()) if numbers & done}
+
     def parts(self) -> list[int]:
         """Values of the parts that hold rows."""
-        return sorted(value for value, number in self._current(None, None).items() if number is not None)
-
-    def _current(self, values: list[int] | None, before: int | None) -> dict[int, int | None]:
-        done = {n for n in self._numbers(f"{self.root}/_writes", "") if before is None or n < before}
-        held = self._numbers(self.root, f"{self.part}=")
-        return {v: max(done.intersection(self._numbers(f"{self.root}/{self.part}={v}", "write=")), default=None)
-                for v in held if values is None or v in values}
+        return list(self._current())
 
     def read(self, values: list[int] | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those of some parts only, or those from before the write of that number."""
-        folders = [self._folder(v, n) for v, n in self._current(values, before).items() if n is not None]
+        folders = [self._folder(v, n) for v, n in self._current(before).items() if values is None or v in values]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         schema = StructType([*(f for f in self.schema.fields if f.name != self.part), self.schema[self.part], StructField("write", LongType())])
@@ -57,15 +63,15 @@ class TableParts:
         made, a part's latest two are kept.
         """
         if number is None:
-            number = max(self._numbers(f"{self.root}/_claims", ""), default=-1) + 1
+            number = max(self._marked("_claims"), default=-1) + 1
             while not create_marker(self.spark, f"{self.root}/_claims/{number:012d}"):
                 number += 1
         named = rows.select(*self.schema.names).withColumn("write", F.lit(f"{number:012d}"))
         # A part is spread over tasks by adaptive execution where it is large.
         named.hint("rebalance", self.part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.part, "write").parquet(self.root)
         create_marker(self.spark, f"{self.root}/_writes/{number:012d}")
-        for value in self._numbers(self.root, f"{self.part}="):
-            if number in self._numbers(f"{self.root}/{self.part}={value}", "write="):
+        for value, numbers in self._writes().items():
+            if number in numbers:
                 made = self._made.setdefault(value, [])
                 made += [number] * (number not in made)
                 for old in made[:-2]:

@@ -67,6 +67,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with wildcards, listed in one call."""
+    path, fs = _path(spark, pattern)
+    return [str(f.getPath().toString()) for f in fs.globStatus(path) or ()]
+
+
 def create_marker(spark: SparkSession, p: str) -> bool:
     """Create an empty file; False if it already exists (creation is atomic)."""
     path, fs = _path(spark, p)

@@ -20,7 +20,7 @@ from modulake.sources.parts import TableParts
 from modulake.streaming.common import table_glob, write_epoch
 
 #: Buckets of the state; each holds an equal share of all archives.
-BUCKETS = 64
+BUCKETS = 32
 KEY = ["version", "abr"]
 
 
