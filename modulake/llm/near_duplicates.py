@@ -118,23 +118,45 @@ def coarse_groups(classes: DataFrame, similarity: float) -> DataFrame:
     return connected_components(within.unionByName(across).where("v IS NOT NULL").select("u", "v"))
 
 
+def _rare_shingles(flat: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each set its rarest shingles, as many as must hold one in common with every set it is linked with.
+
+    A linked set shares at least ``percent`` of a set's shingles, so it can't miss all of the first
+    size - ceil(size * percent / 100) + 1 in an order that is the same for all sets. With rare ones first, sets
+    that only share a template have none in common. Returns shingles in order, and who holds them.
+    """
+    order = np.argsort(flat, kind="stable")
+    new = np.concatenate(([True], flat[order[1:]] != flat[order[:-1]]))
+    held = np.empty(len(flat), np.int64)
+    held[order] = np.diff(np.append(np.flatnonzero(new), len(flat)))[np.cumsum(new) - 1]
+    rare = np.lexsort((flat, held, owner))
+    place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = rare[place < np.repeat(sizes - -(-sizes * percent // 100) + 1, sizes)]
+    rare = rare[np.argsort(flat[rare], kind="stable")]
+    return flat[rare], owner[rare]
+
+
+def _ranges(starts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """All places of several ranges, one after the other."""
+    return np.repeat(starts - (np.cumsum(n) - n), n) + np.arange(n.sum())
+
+
 def link_sets(ids: list[int], sets: list[np.ndarray], percent: int, asking: np.ndarray | None = None) -> list[tuple[int, int, int]]:
     """Links that join the sets into their components: (id, id, number of sets the first one reached).
 
     Two sets are linked if 100 * intersection >= percent * union. A breadth-first search compares
-    each reached set with those not reached yet, all at once through a list of who holds each
-    shingle. With ``asking``, only pairs with one of those sets count.
+    each reached set with those not reached yet that share one of its rarest shingles, which misses
+    no link. With ``asking``, only pairs with one of those sets count.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
-    flat = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(flat, kind="stable")
-    flat, owner = flat[order], owner[order]
+    flat, starts = np.concatenate(sets), np.cumsum(sizes) - sizes
+    rare, owner = _rare_shingles(flat, np.repeat(np.arange(len(sets)), sizes), sizes, percent)
+    own = np.split(rare[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(sets)))[:-1])
     left = np.ones(len(sets), bool)
     asking = np.ones(len(sets), bool) if asking is None else asking
     links = []
     todo: list[tuple[int, int]] = []
-    start, remaining = 0, len(sets)
+    start, remaining, indexed = 0, len(sets), len(sets)
     while remaining:
         if todo:
             x = heapq.heappop(todo)[1]
@@ -145,22 +167,26 @@ def link_sets(ids: list[int], sets: list[np.ndarray], percent: int, asking: np.n
             remaining -= 1
             if not remaining:
                 break
-        if remaining * 2 < len(np.unique(owner[:: max(1, len(owner) // 4096)])):  # forget the holders that are reached
+        if remaining * 2 < indexed:  # forget the holders that are reached
             keep = left[owner]
-            flat, owner = flat[keep], owner[keep]
-        lo, hi = np.searchsorted(flat, sets[x], "left"), np.searchsorted(flat, sets[x], "right")
-        n = hi - lo
-        at = np.repeat(lo - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
-        both = np.bincount(owner[at], minlength=len(sets))
-        hit = left & (100 * both >= percent * (sizes + sizes[x] - both)) & (both > 0)
+            rare, owner, indexed = rare[keep], owner[keep], remaining
+        lo = np.searchsorted(rare, own[x], "left")
+        met = np.unique(owner[_ranges(lo, np.searchsorted(rare, own[x], "right") - lo)])
+        met = met[left[met] & (100 * np.minimum(sizes[met], sizes[x]) >= percent * np.maximum(sizes[met], sizes[x]))]
         if not asking[x]:
-            hit &= asking
-        found = np.flatnonzero(hit)
+            met = met[asking[met]]
+        if not len(met):
+            continue
+        values = flat[_ranges(starts[met], sizes[met])]
+        at = np.minimum(np.searchsorted(sets[x], values), len(sets[x]) - 1)
+        both = np.add.reduceat((sets[x][at] == values).astype(np.int64), np.cumsum(sizes[met]) - sizes[met])
+        hit = 100 * both >= percent * (sizes[met] + sizes[x] - both)
+        found = met[hit]
         left[found] = False
         remaining -= len(found)
-        for y in found.tolist():
+        for y, shared in zip(found.tolist(), both[hit].tolist(), strict=True):
             links.append((ids[x], ids[y], len(found)))
-            heapq.heappush(todo, (-int(both[y]), y))
+            heapq.heappush(todo, (-shared, y))
     return links
 
 

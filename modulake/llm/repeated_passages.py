@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modulake.llm.batches import slices, texts_of, unused
-from modulake.sources.store import new_work_dir
+from modulake.sources.store import cut_lineage, new_work_dir
 
 UNITS = re.compile(r"[^\n.!?,;:。！？，、；：]*(?:[.!?,;:。！？，、；：]+(?:\s+|(?=\S)|$)|\n+|$)")
 #: Letters of scripts written without blanks (Thai to Burmese, Khmer, kana, Han); two of them count as a word.
@@ -30,6 +30,11 @@ HASHED_WORDS = 5
 #: 96 bits keep chance matches out of any corpus, and most of the disk goes into digests.
 DIGEST_BYTES = 12
 MIN_WORDS = 20
+#: Digests that make up at least this part of all occurrences are handled apart; there can't be more than its inverse.
+COMMON_SHARE = 1 / 20_000
+#: They are told from one occurrence in so many, of which they need to have a few.
+COUNTED_ONE_IN = 1000
+COUNTED_AT_LEAST = 20
 
 
 def units(text: str) -> Iterator[tuple[int, int, int, str]]:
@@ -111,6 +116,26 @@ def _cut(min_words: int, text_at: int):
     return run
 
 
+def later_occurrences(found: DataFrame, counted_one_in: int = COUNTED_ONE_IN) -> DataFrame:
+    """Occurrences (digest, doc_id, start) other than the first of their digest.
+
+    A line that stands in very many documents would put all of them into one task of the join. So
+    the most common digests are found first, from a part of the rows. Theirs are few first places, which
+    are sent to all tasks; the others meet by shuffle. Both ways give the same rows, so it only
+    matters for speed which digests count as common.
+    """
+    place = F.struct("doc_id", "start")
+    counted = found.where(F.pmod(F.xxhash64("doc_id", "start"), F.lit(counted_one_in)) == 0).groupBy("digest").count()
+    counted = cut_lineage(counted.where(F.col("count") >= min(COUNTED_AT_LEAST, counted_one_in)))
+    least = COMMON_SHARE * found.count() / counted_one_in
+    common = F.broadcast(cut_lineage(counted.where(F.col("count") >= least).select("digest")))
+    first = lambda rows: rows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    often = found.join(common, "digest", "left_semi")
+    seldom = found.join(common, "digest", "left_anti")
+    later = often.join(F.broadcast(first(often)), "digest").unionByName(seldom.join(first(seldom), "digest"))
+    return later.where(place != F.col("first")).drop("first")
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Each row without the passages of its text that occur earlier in the corpus or in the text itself.
 
@@ -124,8 +149,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     schema, work = f"digest binary, doc_id {kind}, start int", new_work_dir(docs.sparkSession, "passages")
     source.mapInArrow(_occurrences, schema).write.parquet(work)  # a third of the size of a checkpoint
     found = docs.sparkSession.read.schema(schema).parquet(work)
-    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    repeats = found.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first"))
+    repeats = later_occurrences(found)
     rows = docs.drop("removed").withColumn(text_col, F.coalesce(text_col, F.lit("")))
     columns, own_id, own_starts = rows.columns, unused(rows, "cut_id"), unused(rows, "cut_starts")
     starts = repeats.groupBy(F.col("doc_id").alias(own_id)).agg(F.collect_list("start").alias(own_starts))

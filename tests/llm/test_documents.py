@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,10 @@ from corpus_pipeline import STAGES, first_of_near_duplicates
 from modulake.llm.fingerprints import fingerprint, fingerprint_likeness, fingerprints
 from modulake.llm.languages import UNKNOWN, _vectors, fit_languages, identify_languages, ngram_counts
 from modulake.llm.mixing import mix_sources, poisson_count
-from modulake.llm.near_duplicates import near_duplicates
+from modulake.llm.near_duplicates import link_sets, near_duplicates
 from modulake.llm.piece_bpe import encode_documents
 from modulake.llm.quality_rules import allowed_rejections, judge_quality, rule_cutoffs, text_counts
-from modulake.llm.repeated_passages import remove_repeated_passages
+from modulake.llm.repeated_passages import later_occurrences, remove_repeated_passages
 from modulake.llm.shingles import PIECE, jaccard, text_shingles, word_hashes
 from modulake.llm.token_counts import count_section_tokens
 
@@ -91,6 +92,30 @@ def test_near_duplicates_equal_all_pairs(spark, block_shingles):
     assert found[0].n_shingles == 0 and found[3].n_shingles == 1
 
 
+def template_pages(n, seed):
+    """Pages that share a long template but tell different stories, which makes them alike by about 0.62."""
+    shared = made_up_words(90, "template", "uvwxyz")
+    return [" ".join([*shared[:45], *made_up_words(26, f"{seed} {i}", "abcdefghijkl"), *shared[45:]]) for i in range(n)]
+
+
+def test_near_duplicates_among_pages_of_one_template(spark):
+    """Near copies are found among pages that share most of their text, and links take no comparison of all pairs."""
+    pages = template_pages(120, 1)
+    words = [p.split() for p in pages[:20]]
+    near = [" ".join([*w[:50], f"new{i}", *w[51:]]) for i, w in enumerate(words)]
+    for percent in (80, 85):
+        found = {r.doc_id: r.component_id for r in near_duplicates(table(spark, [*pages, *near]), percent=percent).collect()}
+        assert [found[i] for i in range(140)] == expected_components([*pages, *near], percent) and found[120] == 0
+    sets = list(text_shingles(pa.array([*template_pages(8000, 2), *near])))
+    begin = time.process_time()
+    assert len(link_sets(list(range(len(sets))), sets, 85)) == expected_links(sets[8000:])
+    assert time.process_time() - begin < 20
+
+
+def expected_links(sets):
+    return sum(any(jaccard(a, b) >= 0.85 for b in sets[:i]) for i, a in enumerate(sets))
+
+
 def test_near_duplicates_in_many_partitions(spark):
     """Few texts over many partitions, so that neighbours in an order mostly lie in different ones."""
     texts = [*near_copies("t", 3, 5), *near_copies("u", 3, 6), *near_copies("v", 2, 7)]
@@ -223,6 +248,19 @@ def test_repeated_passages(spark):
     assert rows[0].text == inner[0] and rows[1].text == f"Own words 2 lead into {clauses[0]}, {clauses[6]} and on to end 2."
 
 
+def test_later_occurrences_of_common_lines(spark):
+    """A line in most documents, some in a few and some in one, whichever way they are joined."""
+    r = random.Random(2)
+    rows = [(bytes([0 if r.random() < 0.6 else r.randrange(200)]), i // 3, i % 3) for i in range(3000)]
+    first = {}
+    for digest, doc_id, start in rows:
+        first.setdefault(digest, (doc_id, start))
+    want = sorted(x for x in rows if first[x[0]] != x[1:])
+    found = spark.createDataFrame(rows, "digest binary, doc_id long, start int")
+    for counted_one_in in (1, 10, 1000):
+        assert sorted((bytes(x.digest), x.doc_id, x.start) for x in later_occurrences(found, counted_one_in).collect()) == want
+
+
 def test_repeated_passages_of_short_lines(spark):
     """Lists, shouting and scripts without blanks are found in other surroundings; what is only short stays."""
     items = "".join(f"{a} {b}\n" for a, b in zip(made_up_words(30, 1), made_up_words(30, 2), strict=True))
