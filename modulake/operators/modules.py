@@ -85,6 +85,14 @@ def newest_members(members: DataFrame) -> DataFrame:
     return members.join(newest, ["abr", "version"], "left_semi")
 
 
+def module_archives(members: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(module, archive, version): the archive whose greatest version holds the module; of several the one with the least abr."""
+    m = _with_fil(newest_members(members), catalog)
+    files = m.withColumn("file_name", member_file_name(F.col("member"), F.col("fil"), F.col("abr"))).where(_is_module_file(F.col("file_name")))
+    first = files.groupBy(_module_name(F.col("file_name")).alias("module")).agg(F.min(F.struct("abr", "version")).alias("a"))
+    return first.select("module", F.col("a.abr").alias("archive"), "a.version")
+
+
 # Attach failure kinds, in the order they are reported.
 UNKNOWN_TYPE, NOT_DATABASE, NO_SCHEMA = "unknown_type", "not_database", "no_schema"
 

@@ -110,19 +110,19 @@ class ArchiveImport(ImportRun):
             F.when(F.col("valid"), F.coalesce("n", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("row_count"))
 
 
-def _import(spark: SparkSession, root: str, work: str | None) -> ArchiveImport:
+def import_archives(spark: SparkSession, root: str, work: str | None) -> ArchiveImport:
     return ArchiveImport(spark, read_table(spark, root, "manifest_files"), read_table(spark, root, "mirror_files"),
                          work or new_work_dir(spark, "archive-import"))
 
 
 def archive_import_run(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Import everything that the manifests list and the mirrors serve; returns the final module ledger."""
-    return _import(spark, root, work).run()
+    return import_archives(spark, root, work).run()
 
 
 def archive_fetch(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Fetch and unpack each pending archive from its first sound mirror; returns the download ledger."""
-    run = _import(spark, root, work)
+    run = import_archives(spark, root, work)
     run.stage_registry()
     run.stage_downloads()
     return run.store.read("download_ledger").select("version", "abr", "downloaded", "errors")

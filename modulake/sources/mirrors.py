@@ -94,7 +94,7 @@ def table_records(con: sqlite3.Connection, table: str, columns: list[str]) -> It
         yield "error", table, None, f"{type(e).__name__}: {e}"
 
 
-def module_records(module: str, content: bytes | None) -> Iterator[tuple]:
+def module_records(module: str, content: bytes | None, specs_by_type: dict[str, tuple[TableSpec, ...]] = SPECS_BY_TYPE) -> Iterator[tuple]:
     """(kind, table, values, error) for a module file and the tables that its type has."""
     if not (content or b"").startswith(b"SQLite format 3\x00"):
         yield "file", None, None, "file is not a SQLite database"
@@ -106,7 +106,7 @@ def module_records(module: str, content: bytes | None) -> Iterator[tuple]:
         yield "file", None, None, f"{type(e).__name__}: {e}"
         return
     yield "file", None, None, None
-    for spec in SPECS_BY_TYPE.get(module.rpartition(".")[2] if "." in module else "bible", ()):
+    for spec in specs_by_type.get(module.rpartition(".")[2] if "." in module else "bible", ()):
         if spec.table in tables:
             yield from table_records(con, spec.table, spec.column_names)
     con.close()
@@ -153,26 +153,35 @@ def read_archives(fetched: DataFrame, files: DataFrame) -> DataFrame:
     return files.join(fetched, "url").select("version", "abr", "fil", "content").mapInArrow(run, RECORD_SCHEMA)
 
 
-def scan_module_files(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table of every module file (version, file, content) as text, with an error row where it breaks off.
+def modules_of(files: DataFrame) -> DataFrame:
+    """The module files (version, module, content) among the files of version folders; those in subfolders are none."""
+    name = F.col("file")
+    modules = files.where(name.endswith(SUFFIX) & ~name.contains("/") & (F.length(name) > len(SUFFIX)))
+    return modules.select("version", F.substring(name, F.lit(1), F.length(name) - len(SUFFIX)).alias("module"), "content")
 
-    Returns version, module, the table's columns and ``error``. Files in subfolders are no modules.
-    """
+
+def read_modules(modules: DataFrame, specs_by_type: dict[str, tuple[TableSpec, ...]]) -> DataFrame:
+    """Records of the given tables of module files (version, module, content); see RECORD_SCHEMA."""
 
     def records(batch: pa.RecordBatch) -> Iterator[tuple]:
         for i in range(batch.num_rows):
             version, module, content = (batch.column(c)[i].as_py() for c in ("version", "module", "content"))
-            for record in module_records(module, content):
-                if record[1] in (None, spec.table):
-                    yield version, None, module, *record
+            for record in module_records(module, content, specs_by_type):
+                yield version, None, module, *record
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _batched(records(batch))
 
-    ship_package(files.sparkSession)
-    name = F.col("file")
-    modules = files.where(name.endswith(SUFFIX) & ~name.contains("/") & (F.length(name) > len(SUFFIX)))
-    read = modules.select("version", F.substring(name, F.lit(1), F.length(name) - len(SUFFIX)).alias("module"), "content").mapInArrow(run, RECORD_SCHEMA)
+    ship_package(modules.sparkSession)
+    return modules.select("version", "module", "content").mapInArrow(run, RECORD_SCHEMA)
+
+
+def scan_module_files(files: DataFrame, spec: TableSpec) -> DataFrame:
+    """One table of every module file (version, file, content) as text, with an error row where it breaks off.
+
+    Returns version, module, the table's columns and ``error``. Files in subfolders are no modules.
+    """
+    read = read_modules(modules_of(files), {t: tuple(s for s in specs if s.table == spec.table) for t, specs in SPECS_BY_TYPE.items()})
     return read.where((F.col("kind") == "row") | F.col("error").isNotNull()).select(
         "version", "module", *[F.get("values", F.lit(i)).alias(c) for i, c in enumerate(spec.column_names)], "error")

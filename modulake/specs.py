@@ -139,6 +139,25 @@ DICTIONARY_SPECS: tuple[TableSpec, ...] = (
 SPECS_BY_TYPE: dict[str, tuple[TableSpec, ...]] = {"bible": BIBLE_SPECS, "dictionary": DICTIONARY_SPECS}
 
 
+def _annotation(mtype: str, table: str, integers: str, text: str | None = None) -> TableSpec:
+    columns = [Col(n, integer=True, optional=True) for n in integers.split()]
+    if text:
+        columns.append(Col(text, optional=True))
+    return TableSpec(mtype, table, "module_files", True, tuple(columns), None, table, True)
+
+
+# Modules that annotate the text of others keep their content in one table each.
+ANNOTATION_SPECS: tuple[TableSpec, ...] = (
+    _annotation("commentaries", "commentaries",
+                "book_number chapter_number_from verse_number_from chapter_number_to verse_number_to", "text"),
+    _annotation("crossreferences", "cross_references",
+                "book chapter verse verse_end book_to chapter_to verse_to_start verse_to_end votes"),
+    _annotation("subheadings", "subheadings", "book_number chapter verse order_if_several", "subheading"),
+    _annotation("devotions", "devotions", "day", "devotion"),
+    _annotation("plan", "reading_plan", "day evening item book_number start_chapter start_verse end_chapter end_verse"),
+)
+
+
 def spec_for(mtype: str, table: str) -> TableSpec:
     for s in SPECS_BY_TYPE[mtype]:
         if s.table == table:

@@ -7,11 +7,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from modulake.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from modulake.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="modulake-tests-")
     s = build_session("local[4]", spark_sql_shuffle_partitions="8", spark_checkpoint_dir=scratch + "/checkpoints")
     s.sparkContext.setLogLevel("ERROR")
