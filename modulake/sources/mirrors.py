@@ -27,6 +27,7 @@ RECORD_SCHEMA = ("version int, abr string, module string, kind string, table_nam
                  "values array<string>, error string")
 _ARROW_RECORDS = pa.schema([("version", pa.int32()), *((c, pa.string()) for c in ("abr", "module", "kind", "table_name")),
                             ("values", pa.list_(pa.string())), ("error", pa.string())])
+_ARROW_FILES = pa.schema([("version", pa.int32()), ("abr", pa.string()), ("module", pa.string()), ("content", pa.binary())])
 
 
 def archive_fault(content: bytes | None) -> str | None:
@@ -134,23 +135,33 @@ def _batch(records: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW_RECORDS, strict=True)], schema=_ARROW_RECORDS)
 
 
-def read_archives(fetched: DataFrame, files: DataFrame) -> DataFrame:
-    """Records of all modules in the fetched archives (version, abr, fil, url); see RECORD_SCHEMA."""
+def cut_archives(fetched: DataFrame, files: DataFrame) -> DataFrame:
+    """The module files (version, abr, module, content) in the fetched archives (version, abr, fil, url).
 
-    def records(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for i in range(batch.num_rows):
-            version, abr, fil, content = (batch.column(c)[i].as_py() for c in ("version", "abr", "fil", "content"))
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for module, member in module_members(archive, abr if fil is None else fil).items():
-                    for record in module_records(module, archive.read(member)):
-                        yield version, abr, module, *record
+    A task holds one archive and one of its members at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _batched(records(batch))
+            for i in range(batch.num_rows):
+                version, abr, fil, content = (batch.column(c)[i].as_py() for c in ("version", "abr", "fil", "content"))
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for module, member in module_members(archive, abr if fil is None else fil).items():
+                        yield pa.RecordBatch.from_pylist([{"version": version, "abr": abr, "module": module, "content": archive.read(member)}], _ARROW_FILES)
 
     ship_package(files.sparkSession)
-    return files.join(fetched, "url").select("version", "abr", "fil", "content").mapInArrow(run, RECORD_SCHEMA)
+    found = files.join(fetched, "url").select("version", "abr", "fil", "content")
+    return found.mapInArrow(run, "version int, abr string, module string, content binary")
+
+
+def read_archives(fetched: DataFrame, files: DataFrame) -> DataFrame:
+    """Records of all modules in the fetched archives (version, abr, fil, url); see RECORD_SCHEMA.
+
+    Modules are dealt out to tasks on their own, so those of a large archive are read side by side. The number
+    of tasks is ``spark.sql.shuffle.partitions`` whatever the files' size, since reading rows takes longer than moving them.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return read_modules(cut_archives(fetched, files).repartition(tasks, "version", "abr", "module"), SPECS_BY_TYPE)
 
 
 def modules_of(files: DataFrame) -> DataFrame:
@@ -161,20 +172,21 @@ def modules_of(files: DataFrame) -> DataFrame:
 
 
 def read_modules(modules: DataFrame, specs_by_type: dict[str, tuple[TableSpec, ...]]) -> DataFrame:
-    """Records of the given tables of module files (version, module, content); see RECORD_SCHEMA."""
+    """Records of the given tables of module files (version, module, content, and abr if known); see RECORD_SCHEMA."""
 
     def records(batch: pa.RecordBatch) -> Iterator[tuple]:
         for i in range(batch.num_rows):
-            version, module, content = (batch.column(c)[i].as_py() for c in ("version", "module", "content"))
+            version, abr, module, content = (batch.column(c)[i].as_py() for c in ("version", "abr", "module", "content"))
             for record in module_records(module, content, specs_by_type):
-                yield version, None, module, *record
+                yield version, abr, module, *record
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _batched(records(batch))
 
     ship_package(modules.sparkSession)
-    return modules.select("version", "module", "content").mapInArrow(run, RECORD_SCHEMA)
+    abr = F.col("abr") if "abr" in modules.columns else F.lit(None).cast("string").alias("abr")
+    return modules.select("version", abr, "module", "content").mapInArrow(run, RECORD_SCHEMA)
 
 
 def scan_module_files(files: DataFrame, spec: TableSpec) -> DataFrame:

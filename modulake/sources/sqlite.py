@@ -23,6 +23,7 @@ from modulake.session import ship_package
 
 SUFFIX = ".SQLite3"
 BATCH_ROWS = 4096
+SPLIT_BYTES = 64 << 20
 
 DISCOVERY_SCHEMA = (
     "module string, table_name string, cid int, column_name string, declared_type string, "
@@ -122,20 +123,66 @@ def scan_schema(columns: list[str]) -> str:
     return ", ".join(["module string"] + [f"`{c}` string" for c in columns] + ["_error string"])
 
 
-def scan_tables(files: DataFrame, table: str, columns: list[str], batch_rows: int = BATCH_ROWS) -> DataFrame:
+def _row_id(con: sqlite3.Connection, table: str) -> str | None:
+    """A name that means the row id in ``table``, which its own columns can hide; None if they hide every one."""
+    taken = {r[1].lower() for r in con.execute(f"PRAGMA table_info({quote_ident(table)})")}
+    return next((n for n in ("rowid", "_rowid_", "oid") if n not in taken), None)
+
+
+def row_id_ranges(path: str, table: str, split_bytes: int) -> list[tuple[int | None, int | None]]:
+    """First and last row id of each piece that a table is read in: one for every ``split_bytes`` of the file.
+
+    A table without row ids (a view, for instance), and a file that does not open, is one piece without bounds.
+    """
+    whole = [(None, None)]
+    try:
+        pieces = -(-os.path.getsize(local_path(path)) // split_bytes)
+        if pieces < 2:
+            return whole
+        con = _connect(path)
+        try:
+            row_id = _row_id(con, table)
+            if row_id is None:
+                return whole
+            # Each bound on its own is looked up; both in one SELECT would read the whole table.
+            first, last = (con.execute(f"SELECT {f}({row_id}) FROM {quote_ident(table)}").fetchone()[0] for f in ("min", "max"))
+        finally:
+            con.close()
+    except (OSError, sqlite3.Error):  # reading the piece reports it
+        return whole
+    if first is None:
+        return whole
+    step = (last - first) // pieces + 1
+    return [(low, min(low + step - 1, last)) for low in range(first, last + 1, step)]
+
+
+def split_tables(files: DataFrame, table: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """(path, module, first, last): the pieces of ``table`` in every file, dealt out to all tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("path", pa.string()), ("module", pa.string()), ("first", pa.int64()), ("last", pa.int64())])
+        for b in batches:
+            for path, module in zip(b.column("path").to_pylist(), b.column("module").to_pylist()):
+                pieces = row_id_ranges(path, table, split_bytes)
+                yield pa.RecordBatch.from_pylist([{"path": path, "module": module, "first": f, "last": t} for f, t in pieces], schema)
+
+    ship_package(files.sparkSession)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path", "module").mapInArrow(run, "path string, module string, first long, last long").repartition(tasks, "path", "first")
+
+
+def scan_tables(files: DataFrame, table: str, columns: list[str], batch_rows: int = BATCH_ROWS, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Rows of ``table`` from every module file as text: (module, *columns, _error).
 
-    Columns a module lacks are NULL. A module without the table yields nothing; a file that
-    fails yields an error row (also after rows it already gave).
+    A large file is read by several tasks, each taking a range of row ids. Columns a module lacks are NULL. A
+    module without the table yields nothing; each piece that fails yields an error row (also after rows it already gave).
     """
     arrow_schema = pa.schema([("module", pa.string())] + [(c, pa.string()) for c in columns] + [("_error", pa.string())])
-    names = ["module", *columns, "_error"]
 
     def emit(rows: list[tuple]) -> pa.RecordBatch:
-        cols = list(zip(*rows)) if rows else [[] for _ in names]
-        return pa.RecordBatch.from_arrays([pa.array(list(c), type=pa.string()) for c in cols], schema=arrow_schema)
+        return pa.RecordBatch.from_arrays([pa.array(c, type=pa.string()) for c in zip(*rows)], schema=arrow_schema)
 
-    def read_file(path: str, module: str) -> Iterator[pa.RecordBatch]:
+    def read_piece(path: str, module: str, first: int | None, last: int | None) -> Iterator[pa.RecordBatch]:
         try:
             con = _connect(path)
         except Exception as e:
@@ -148,7 +195,8 @@ def scan_tables(files: DataFrame, table: str, columns: list[str], batch_rows: in
             select = ", ".join(
                 f"CAST({quote_ident(c)} AS TEXT)" if c in present else "NULL" for c in columns
             )
-            cur = con.execute(f"SELECT {select} FROM {quote_ident(table)}")
+            piece, bounds = ("", ()) if first is None else (f" WHERE {_row_id(con, table)} BETWEEN ? AND ?", (first, last))
+            cur = con.execute(f"SELECT {select} FROM {quote_ident(table)}{piece}", bounds)
             while True:
                 chunk = cur.fetchmany(batch_rows)
                 if not chunk:
@@ -161,11 +209,10 @@ def scan_tables(files: DataFrame, table: str, columns: list[str], batch_rows: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for path, module in zip(b.column("path").to_pylist(), b.column("module").to_pylist()):
-                yield from read_file(path, module)
+            for piece in zip(*(b.column(c).to_pylist() for c in ("path", "module", "first", "last"))):
+                yield from read_piece(*piece)
 
-    ship_package(files.sparkSession)
-    return files.select("path", "module").mapInArrow(run, scan_schema(columns))
+    return split_tables(files, table, split_bytes).mapInArrow(run, scan_schema(columns))
 
 
 def module_name_of(path: str) -> str:

@@ -9,6 +9,7 @@ the cluster's shared storage.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from functools import reduce
@@ -17,6 +18,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+#: Name of the file in a version's folder that holds its column widths; readers of the rows skip it for its '_'.
+WIDTHS_FILE = "_widths.json"
+
+
 class PublishError(RuntimeError):
     """A table failed its check and was not published; readers keep the previous one."""
 
@@ -110,6 +115,19 @@ def watch_key(ordered: DataFrame, key: list[str]) -> tuple[DataFrame, Observatio
     return counted.observe(watch, F.max(F.when(complete & (F.col("_copies") > 1), F.struct(*key))).alias("repeated")).drop("_copies"), watch
 
 
+def watch_widths(df: DataFrame) -> tuple[DataFrame, Observation | None]:
+    """Measure text columns among rows on their way to be written.
+
+    Once the returned rows are written, the observation holds the longest value of each text column in code
+    points, or None where all are NULL. Without text columns there is none.
+    """
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    if not texts:
+        return df, None
+    watch = Observation()
+    return df.observe(watch, *[F.max(F.length(c)).alias(c) for c in texts]), watch
+
+
 class TableStore:
     """A folder of published tables. Each publish writes ``<name>/v/<id>`` and then a marker
     ``<name>/_published/<seq>-<id>``; the highest marker is the current table. A publisher first
@@ -140,6 +158,26 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has not been published in {self.root}")
         return self.spark.read.parquet(loc)
 
+    def _write_text(self, p: str, text: str) -> None:
+        path, fs = _path(self.spark, p)
+        out = fs.create(path, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def widths(self, *names: str) -> DataFrame:
+        """(table_name, column_name, width): the longest value, from 1 up, of every text column of published tables.
+
+        They were measured as the tables were written, so no table is read.
+        """
+        rows = []
+        for name in names:
+            path, fs = _path(self.spark, f"{self.current_location(name)}/{WIDTHS_FILE}")
+            stream = fs.open(path)
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            stream.close()
+            rows += [(name, column, width) for column, width in json.loads(text).items()]
+        return self.spark.createDataFrame(rows, "table_name string, column_name string, width int")
+
     def publish(self, name: str, df: DataFrame, key: list[str] | None = None,
                 sort_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` to a new version, check its key on the rows as they are written, then publish.
@@ -158,7 +196,9 @@ class TableStore:
             out = self.spark.read.schema(df.schema).parquet(aside).repartitionByRange(*order).sortWithinPartitions(*order)
         if key:
             out, watch = watch_key(out, key)
+        out, lengths = watch_widths(out)
         out.write.mode("errorifexists").parquet(loc)
+        self._write_text(f"{loc}/{WIDTHS_FILE}", json.dumps({c: max(n or 1, 1) for c, n in (lengths.get if lengths else {}).items()}))
         if order:
             delete_made(self.spark, aside)
         if watch and watch.get["repeated"] is not None:
