@@ -3,33 +3,42 @@
 The stages are those of :class:`~modulake.plans.pipeline.ImportRun`. What differs is where rows come
 from: archives that are not downloaded yet are fetched and read once, and the records of their modules
 are kept in the work folder, one subfolder per run. The download ledger names the subfolder that holds an
-archive, so what an interrupted run has left behind is never read.
+archive, so what an interrupted run has left behind is never read. A later run checks only the modules that
+are new to it, and publishes again only if the valid modules or their files have changed.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modulake.functions import MODULE_TYPES, abr_of, type_suffix
+from modulake.operators.validate import Validation
 from modulake.plans.pipeline import ImportRun
 from modulake.sources.manifests import unpack_manifests
 from modulake.sources.mirrors import RECORD_SCHEMA, mirror_outcomes, read_archives, scan_module_files, try_mirrors
 from modulake.sources.staged import module_type_filter, read_table
 from modulake.sources.store import TableStore, cut_lineage, new_work_dir
-from modulake.specs import TableSpec, spec_for
+from modulake.specs import SPECS_BY_TYPE, TableSpec, spec_for
 
+#: Which copy of a module counts: the run that read it, and the archive it came from.
+COPY = ["module", "version", "abr", "batch"]
 LEDGER_SCHEMA = "version int, abr string, downloaded boolean, errors string, batch string"
 
 
 class FetchedTables:
-    """Tables of the imported modules, with the interface of the staged tables."""
+    """Tables of the imported modules, with the interface of the staged tables.
 
-    def __init__(self, store: TableStore, fetches: DataFrame):
+    ``copies`` (module, version, abr, batch) limits them to some modules; by default all that count are read.
+    """
+
+    def __init__(self, store: TableStore, fetches: DataFrame, copies: DataFrame | None = None):
         self.store = store
         self.fetches = fetches
+        self.copies = copies
 
     def table(self, name: str) -> DataFrame:
         if name != "registry_fetches":
@@ -41,8 +50,8 @@ class FetchedTables:
 
     def records(self, kind: str) -> DataFrame:
         """Records of one kind, each module's from the one archive that counts for it."""
-        sources = self.store.read("module_sources").select("module", "version", "abr", "batch")
-        return self.all_records().where(F.col("kind") == kind).join(sources, ["module", "version", "abr", "batch"], "left_semi")
+        copies = self.copies if self.copies is not None else self.store.read("module_sources")
+        return self.all_records().where(F.col("kind") == kind).join(copies.select(COPY), COPY, "left_semi")
 
     @property
     def schema_columns(self) -> DataFrame:
@@ -102,6 +111,35 @@ class ArchiveImport(ImportRun):
             (known & F.col("error").isNull()).alias("attached"),
             F.when(~known, F.concat(F.lit("unknown module type: "), suffix)).otherwise(F.col("error")).alias("attach_error"))
 
+    def stage_validate(self) -> None:
+        """Check the modules whose present copy has not been checked yet; the verdicts of all others are kept.
+
+        A copy that cannot be attached is kept with a NULL verdict, so it is not looked at again either. Records lie in one folder per run, so only the folders of new copies are read.
+        """
+        copies, known = self.store.read("module_sources").select(COPY), None
+        pending = copies
+        if self.store.exists("module_verdicts"):
+            known = self.store.read("module_verdicts").join(copies, COPY, "left_semi")
+            pending = cut_lineage(copies.join(known, COPY, "left_anti"))
+        if known is None or not pending.isEmpty():
+            staged = FetchedTables(self.store, self.staged.fetches, pending)
+            attached = self.module_ledger().where("attached").join(pending, "module", "left_semi")
+            reports = [Validation(staged, t, modules=attached.where(F.col("mtype") == t).select("module")).report() for t in SPECS_BY_TYPE]
+            found = pending.join(reduce(DataFrame.unionByName, reports), "module", "left")
+            self.store.publish("module_verdicts", found if known is None else known.unionByName(found), key=["module"])
+        judged = self.store.read("module_verdicts").where(F.col("valid").isNotNull()).join(copies, COPY, "left_semi")
+        self.record_verdicts(judged.select("module", "valid", "validation_error"))
+
+    def stage_consolidate(self) -> None:
+        """Publish all tables, unless those of the last run hold just the copies that are valid now."""
+        valid = self.store.read("module_sources").join(self.module_ledger().where("valid"), "module", "left_semi").select(COPY)
+        if self.store.exists("published_copies"):
+            last = self.store.read("published_copies")
+            if valid.exceptAll(last).isEmpty() and last.exceptAll(valid).isEmpty():
+                return
+        super().stage_consolidate()
+        self.store.publish("published_copies", valid, key=["module"])
+
     def result(self) -> DataFrame:
         """The final module ledger with the rows that each module adds to all published tables."""
         counts = self.staged.records("row").groupBy("module").agg(F.count(F.lit(1)).alias("n"))

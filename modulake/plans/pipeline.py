@@ -197,6 +197,10 @@ class ImportRun:
                 key = publish_key(spec)
                 self.store.publish(spec.output, table, key=key, sort_by=publish_order(spec))
 
+    def widths(self) -> DataFrame:
+        """The longest value of every text column of the published tables, as measured when they were written."""
+        return self.store.widths(*[s.output for specs in SPECS_BY_TYPE.values() for s in specs])
+
     # -- driver ---------------------------------------------------------------------------
     def run(self, stop_in: str | None = None) -> DataFrame:
         """Run every stage in order; ``stop_in`` names a stage to stop inside (for restarts)."""

@@ -7,6 +7,7 @@ import sqlite3
 import zipfile
 
 from modulake.plans import archive_import as AI
+from modulake.specs import SPECS_BY_TYPE
 from tables import ts
 
 BIBLE = {
@@ -82,9 +83,26 @@ def test_import_and_rerun(spark, tmp_path):
     assert ledger == {(2, "A"): (True, None), (2, "B"): (True, None), (1, "OLD"): (True, None),
                       (2, "C"): (False, "http://m1/C: not served\nhttp://m2/C: not served")}
     # What was downloaded is not fetched again: the rerun works although the mirrors are gone.
+    # Nor is anything checked or published again.
+    kept = ["module_verdicts", "published_copies", *(s.output for specs in SPECS_BY_TYPE.values() for s in specs)]
+    places = {name: run.store.current_location(name) for name in kept}
     again = AI.ArchiveImport(spark, manifests, mirrors.limit(0), str(tmp_path))
     assert {r.module: tuple(r)[1:] for r in again.run().collect()} == first
     assert {(r.version, r.abr): (r.downloaded, r.errors) for r in again.store.read("download_ledger").collect()} == ledger
+    assert {name: again.store.current_location(name) for name in kept} == places
+    widths = {(r.table_name, r.column_name): r.width for r in again.widths().collect()}
+    assert widths["dictionary_entries", "topic"] == 2 and widths["bible_books", "long_name"] == 3
+    # A new version brings a new copy of A, with a fault, and C. Only these are checked.
+    newer = manifests.union(spark.createDataFrame([(4, 4, ts(4), gzip.compress(manifest(4, {"A": ["{m1}A4"], "C": ["{m1}C4"]})))], manifests.schema))
+    twice = database(BIBLE | {"verses": (BIBLE["verses"][0], [(1, 1, 1, "a"), (1, 1, 1, "b")])})
+    served = spark.createDataFrame([("http://m1/A4", archive(**{".SQLite3": twice})), ("http://m1/C4", archive(**{".SQLite3": good}))], mirrors.schema)
+    third = AI.ArchiveImport(spark, newer, served, str(tmp_path))
+    changed = {r.module: tuple(r)[1:] for r in third.run().collect()}
+    assert changed["A"] == ("A", "bible", True, False, 0) and changed["C"] == ("C", "bible", True, True, 5)
+    assert changed["OLD"] == first["OLD"] and changed["both"] == ("both", "bible", True, True, 2)  # now B's file
+    verdicts = {r.module: (r.version, r.valid) for r in third.store.read("module_verdicts").collect()}
+    assert (verdicts["A"], verdicts["C"], verdicts["OLD"], verdicts["both"]) == ((4, False), (4, True), (1, True), (2, True))
+    assert {r.abr for r in third.store.read("bible_verses").select("abr").distinct().collect()} == {"C", "OLD"}
 
 
 def test_module_scan(spark, tmp_path):
