@@ -4,7 +4,9 @@ import pytest
 
 from modulake.plans import consolidation_jobs as CJ
 from modulake.plans import pipeline as PL
+from modulake.operators.validate import Validation
 from modulake.plans import validation_jobs as VJ
+from modulake.sources.staged import StagedTables
 from tables import bible_schema, schema, write_tables
 
 
@@ -175,3 +177,10 @@ def test_verdicts_enter_the_module_ledger(spark, folder):
     ledger = PL.ImportRun(spark, root, f"{folder}/work").module_ledger()
     assert sorted((r.module, r.mtype, r.attached, r.valid, r.validation_error is None) for r in ledger.collect()) == [
         ("A", "bible", True, True, True), ("B", "bible", True, False, False), ("D.dictionary", "dictionary", True, False, False)]
+
+
+def test_the_catalog_meets_findings_and_not_rows(case_root, spark):
+    # Tasks report on every step of their plan, so joins for each table would add up with the number of tasks.
+    v = Validation(StagedTables(spark, case_root), "bible")
+    plan = v.report()._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(" Join " in f" {line.strip(' :+-')} "[:6] for line in plan.splitlines()) <= 6
