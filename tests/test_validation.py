@@ -184,3 +184,12 @@ def test_the_catalog_meets_findings_and_not_rows(case_root, spark):
     v = Validation(StagedTables(spark, case_root), "bible")
     plan = v.report()._jdf.queryExecution().optimizedPlan().toString()
     assert sum(" Join " in f" {line.strip(' :+-')} "[:6] for line in plan.splitlines()) <= 6
+
+
+def test_the_list_of_valid_modules_has_few_partitions(case_root, spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert CJ.Consolidation(StagedTables(spark, case_root), "bible").valid_modules().rdd.getNumPartitions() <= 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
